@@ -8,8 +8,8 @@ to the lower id too.
 
 Two interchangeable kernels compute it:
 
-* a JVM expression (``array_min`` over ``struct(distance, cluster_id)``) that
-  stays inside whole-stage codegen, for a few centroids;
+* a JVM expression (``least`` over the distances, then the first id at that
+  distance) that stays inside whole-stage codegen, for a few centroids;
 * a NumPy kernel run in Arrow batches, whose cost barely grows with k, for
   many centroids. Both do the same IEEE operations in the same order, so they
   agree bit for bit.
@@ -79,17 +79,17 @@ def distance(x: Column, y: Column, cx: Column, cy: Column) -> Column:
 def nearest_expression(x: Column, y: Column, model: CentroidSet) -> Column:
     """``struct(distance, cluster_id)`` of the nearest centroid, as a JVM expression.
 
+    ``least`` gives the smallest distance and a ``when`` chain in id order
+    picks the first centroid at that distance, so ties go to the lowest id.
     Null when the point is null or not finite.
     """
-    candidates = [
-        F.struct(
-            distance(x, y, F.lit(cx), F.lit(cy)).alias("distance"),
-            F.lit(cid).cast("int").alias("cluster_id"),
-        )
-        for cid, cx, cy in zip(model.ids, model.cx, model.cy)
-    ]
-    best = F.array_min(F.array(*candidates))
-    return F.when(is_finite(x) & is_finite(y), best)
+    ds = [distance(x, y, F.lit(cx), F.lit(cy)) for cx, cy in zip(model.cx, model.cy)]
+    best = F.least(*ds) if len(ds) > 1 else ds[0]
+    cid = F.lit(model.ids[-1])
+    for i in range(len(ds) - 2, -1, -1):
+        cid = F.when(ds[i] == best, F.lit(model.ids[i])).otherwise(cid)
+    out = F.struct(best.alias("distance"), cid.cast("int").alias("cluster_id"))
+    return F.when(is_finite(x) & is_finite(y), out)
 
 
 def nearest_numpy(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray):
