@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def split_fields(col: Column) -> Column:
@@ -70,7 +71,7 @@ def java_texts(values: np.ndarray) -> list[str]:
     return [_java_text(float(v)) for v in values]
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _tuple_text_udf(x: pd.Series, y: pd.Series) -> pd.Series:
     xs = java_texts(x.to_numpy(dtype="float64"))
     ys = java_texts(y.to_numpy(dtype="float64"))

@@ -14,10 +14,69 @@ from pyspark.sql import functions as F
 from pointcluster.functions.geometry import CentroidSet, distance
 from pointcluster.operators.assign import assign_to_models
 from pointcluster.plans.common import cache, global_fit, load_readings, saved_models
+from pointcluster.plans.kmeans_sql import (
+    READINGS_SQL,
+    SETS_AS_SAVED_SQL,
+    global_fit_sql,
+    lloyd_sql,
+    nearest_sql,
+    sample_start_sql,
+    sets_points_sql,
+)
 from pointcluster.session import run_dir
 
 TOP_FARTHEST = 100
 
+_FINAL_LABELS = "(" + nearest_sql("p", "c10") + ")"
+
+LABEL_POINTS_FINAL_SQL = global_fit_sql(
+    f"SELECT pid AS reading_id, cid AS cluster_id, d AS distance FROM {_FINAL_LABELS}"
+)
+
+CLUSTERING_COST_SQL = (
+    "WITH p AS (" + sets_points_sql() + "), c AS (" + SETS_AS_SAVED_SQL + ") "
+    "SELECT g AS set_name, count(*) AS n, sum(d * d) AS cost, avg(d) AS mean_distance, max(d) AS max_distance "
+    "FROM (" + nearest_sql("p", "c") + ") GROUP BY g"
+)
+
+FARTHEST_POINTS_TOPK_SQL = (
+    "WITH p AS (" + sets_points_sql() + "), c AS (" + SETS_AS_SAVED_SQL + ") "
+    "SELECT set_name, CAST(rank AS INTEGER) AS rank, reading_id, cluster_id, distance FROM ("
+    "SELECT g AS set_name, row_number() OVER (PARTITION BY g ORDER BY d DESC, pid) AS rank, pid AS reading_id, "
+    "cid AS cluster_id, d AS distance FROM (" + nearest_sql("p", "c") + ")) WHERE rank <= 100"
+)
+
+SIMPLIFIED_SILHOUETTE_SQL = global_fit_sql(
+    """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n, avg(s) AS mean_s FROM (
+  SELECT a.cid AS cluster_id,
+         CASE WHEN (SELECT count(*) FROM c10) < 2 THEN NULL
+              WHEN a.d = 0 AND b.b = 0 THEN 0.0
+              ELSE (b.b - a.d) / greatest(a.d, b.b) END AS s
+  FROM (""" + nearest_sql("p", "c10") + """) a
+  JOIN (SELECT p.pid, list_sort(list(sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy))))[2] AS b
+        FROM p JOIN c10 c ON p.g = c.g GROUP BY p.pid) b ON a.pid = b.pid
+) GROUP BY ROLLUP (cluster_id)
+"""
+)
+
+DEVICE_CLUSTER_MIX_SQL = lloyd_sql(
+    "SELECT 0 AS g, reading_id AS pid, reading_id AS hid, x, y, device_id FROM (" + READINGS_SQL + ")",
+    sample_start_sql(3),
+    10,
+    """
+SELECT device_id, cluster_id, n, n / sum(n) OVER (PARTITION BY device_id) AS share FROM (
+  SELECT p.device_id, f.cid AS cluster_id, count(*) AS n
+  FROM (""" + nearest_sql("p", "c10") + """) f JOIN p ON f.pid = p.pid GROUP BY 1, 2)
+""",
+)
+
+CLUSTER_REPRESENTATIVES_SQL = global_fit_sql(
+    "SELECT cid AS cluster_id, pid AS reading_id, x, y, d AS distance FROM ("
+    + nearest_sql("p", "c10")
+    + ") QUALIFY row_number() OVER (PARTITION BY cid ORDER BY d, pid) = 1"
+)
+
 
 def fit_and_label(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> tuple[CentroidSet, DataFrame]:
     """Fit the global model and label every reading with its final centroid.

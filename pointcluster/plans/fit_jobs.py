@@ -25,12 +25,139 @@ from pointcluster.plans.common import (
 )
 from pointcluster.plans.grouped import fit_per_group
 from pointcluster.plans.kmeans import CachedPoints, fit, fit_table, lloyd, starting_centroids, trace_table
+from pointcluster.plans.kmeans_sql import (
+    READINGS_SQL,
+    SETS_AS_SAVED_SQL,
+    SETS_START_SQL,
+    global_fit_sql,
+    hash_sql,
+    lloyd_sql,
+    nearest_sql,
+    readings_points_sql,
+    sample_start_sql,
+    sets_points_sql,
+)
 from pointcluster.plans.models import upsert_models
 from pointcluster.session import run_dir
 from pointcluster.sources.tables import table, usable
 
 SET_FIT_SCHEMA = "set_name string, cluster_id int, cx double, cy double, n bigint"
 
+# Costs are float sums whose last digits depend on summation order, so costs
+# this close (relative) are one tie, which goes to the lowest seed.
+COST_TIE_TOLERANCE = 1e-9
+
+_FINAL = "SELECT cid AS cluster_id, cx, cy, n FROM c10"
+
+SAMPLE_CENTROIDS_SQL = f"""
+SELECT CAST(rn - 1 AS INTEGER) AS cluster_id, reading_id AS point_id, x AS cx, y AS cy FROM (
+  SELECT reading_id, x, y, row_number() OVER (ORDER BY {hash_sql(42, 'reading_id')}, reading_id) AS rn
+  FROM ({READINGS_SQL})
+) WHERE rn <= 3
+"""
+
+ASSIGN_CLUSTERS_SQL = (
+    "WITH p AS (" + sets_points_sql() + "), c AS (" + SETS_AS_SAVED_SQL + ")"
+    + "SELECT g AS set_name, pid AS reading_id, cid AS cluster_id, d AS distance FROM ("
+    + nearest_sql("p", "c") + ")"
+)
+
+KMEANS_FIT_SQL = global_fit_sql(_FINAL)
+
+KMEANS_TRACE_SQL = global_fit_sql(
+    " UNION ALL ".join(f"SELECT {i} AS iteration, cid AS cluster_id, cx, cy FROM c{i}" for i in range(11))
+)
+
+KMEANS_FIT_LARGE_K_SQL = global_fit_sql(_FINAL, k=64)
+
+KMEANS_FIT_ON_SAMPLE_SQL = lloyd_sql(
+    readings_points_sql() + f" WHERE {hash_sql(42, 'reading_id')} < 0.01 * 4503599627370496",
+    sample_start_sql(3),
+    10,
+    _FINAL,
+)
+
+SAMPLE_POINTS_FRACTION_SQL = f"""
+SELECT reading_id, x, y FROM ({READINGS_SQL}) WHERE {hash_sql(42, 'reading_id')} < 0.01 * 4503599627370496
+"""
+
+KMEANS_STEP_SQL = lloyd_sql(
+    sets_points_sql(), SETS_START_SQL, 1, "SELECT g AS set_name, cid AS cluster_id, cx, cy, n FROM c1"
+)
+
+KMEANS_FIT_FROM_INITIAL_SQL = lloyd_sql(
+    sets_points_sql(), SETS_START_SQL, 10, "SELECT g AS set_name, cid AS cluster_id, cx, cy, n FROM c10"
+)
+
+REFRESH_SAVED_MODELS_SQL = KMEANS_FIT_FROM_INITIAL_SQL
+
+EVENTS_VALUE_CLUSTERS_SQL = lloyd_sql(
+    """
+SELECT 0 AS g, row_number() OVER () AS pid, event_id AS hid, x, y FROM (
+  SELECT event_id, value AS x,
+         TRY_CAST(regexp_extract(props, '"k"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1) AS DOUBLE) AS y
+  FROM events)
+WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+""",
+    sample_start_sql(3, 42, "x, y"),
+    10,
+    _FINAL,
+)
+
+KMEANS_FIT_PER_DEVICE_SQL = lloyd_sql(
+    readings_points_sql("device_id"),
+    sample_start_sql(3),
+    10,
+    "SELECT g AS device_id, cid AS cluster_id, cx, cy, n FROM c10",
+)
+
+KMEANS_FIT_PER_DAY_SQL = lloyd_sql(
+    readings_points_sql("DATE '1970-01-01' + CAST(floor(epoch_us(event_time) / 86400000000) AS INTEGER)"),
+    sample_start_sql(3),
+    10,
+    "SELECT g AS event_date, cid AS cluster_id, cx, cy, n FROM c10",
+)
+
+KMEANS_K_SWEEP_SQL = lloyd_sql(
+    f"SELECT k.g, r.reading_id AS pid, r.reading_id AS hid, r.x, r.y FROM ({READINGS_SQL}) r "
+    "CROSS JOIN (SELECT CAST(range AS INTEGER) AS g FROM range(1, 11)) k",
+    f"""
+SELECT g, CAST(rn - 1 AS INTEGER) AS cid, x AS cx, y AS cy FROM (
+  SELECT g, x, y, row_number() OVER (PARTITION BY g ORDER BY {hash_sql(42, 'hid')}, hid) AS rn FROM p
+) WHERE rn <= g
+""",
+    10,
+    "SELECT CAST(f.g AS INTEGER) AS k, CAST(any_value(nc.clusters) AS INTEGER) AS clusters, sum(f.d * f.d) AS cost "
+    "FROM (" + nearest_sql("p", "c10") + ") f JOIN (SELECT g, count(*) AS clusters FROM c10 GROUP BY g) nc "
+    "ON f.g = nc.g GROUP BY f.g",
+)
+
+KMEANS_MULTI_START_SQL = lloyd_sql(
+    f"SELECT s.g, r.reading_id AS pid, r.reading_id AS hid, r.x, r.y FROM ({READINGS_SQL}) r "
+    "CROSS JOIN (SELECT CAST(range AS INTEGER) AS g FROM range(1, 9)) s",
+    """
+SELECT g, CAST(rn - 1 AS INTEGER) AS cid, x AS cx, y AS cy FROM (
+  SELECT g, x, y, row_number() OVER (
+    PARTITION BY g ORDER BY ('0x' || substr(md5(CAST(g AS VARCHAR) || ':' || CAST(hid AS VARCHAR)), 1, 13))::BIGINT, hid
+  ) AS rn FROM p
+) WHERE rn <= 3
+""",
+    10,
+    ", costs AS (SELECT CAST(f.g AS INTEGER) AS seed, CAST(any_value(nc.clusters) AS INTEGER) AS clusters, "
+    "sum(f.d * f.d) AS cost FROM (" + nearest_sql("p", "c10") + ") f "
+    "JOIN (SELECT g, count(*) AS clusters FROM c10 GROUP BY g) nc ON f.g = nc.g GROUP BY f.g) "
+    "SELECT seed, clusters, cost, seed = (SELECT min(seed) FROM costs "
+    f"WHERE cost <= (SELECT min(cost) FROM costs) * (1 + {COST_TIE_TOLERANCE})) AS best FROM costs",
+)
+
+KMEANS_COST_TRACE_SQL = global_fit_sql(
+    " UNION ALL ".join(
+        f"SELECT {i} AS iteration, CAST((SELECT count(*) FROM c{i}) AS INTEGER) AS clusters, sum(d * d) AS cost "
+        f"FROM ({nearest_sql('p', f'c{i}')})"
+        for i in range(11)
+    )
+)
+
 
 def sample_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The k=3 seed-42 starting centroids drawn from the readings."""
@@ -139,13 +266,18 @@ def kmeans_k_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_multi_start_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """k=3 fits from seeds 1 to 8 with their cost; the lowest cost (lowest seed on ties) is best."""
+    """k=3 fits from seeds 1 to 8 with their cost; the lowest cost is best.
+
+    Costs within a relative :data:`COST_TIE_TOLERANCE` of the lowest count as
+    tied with it, and a tie goes to the lowest seed.
+    """
     seeds = list(range(1, 9))
     with CachedPoints(load_readings(spark, tables_dir), extra=("reading_id",)) as pts:
         starts = [starting_centroids(pts, K, s, "reading_id") for s in seeds]
         fits = lloyd(pts, starts, ROUNDS, with_costs=True)
     costs = [f.costs[-1] if f.costs else 0.0 for f in fits]
-    best = min(range(len(seeds)), key=lambda i: (costs[i], seeds[i])) if seeds else None
+    lowest = min(costs)
+    best = min(i for i in range(len(seeds)) if costs[i] <= lowest * (1 + COST_TIE_TOLERANCE))
     rows = [(s, f.final.k, c, i == best) for i, (s, f, c) in enumerate(zip(seeds, fits, costs))]
     return spark.createDataFrame(rows, "seed int, clusters int, cost double, best boolean")
 

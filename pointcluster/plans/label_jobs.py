@@ -16,12 +16,83 @@ from pointcluster.functions.geometry import CentroidSet, nearest
 from pointcluster.functions.hashing import hash_fraction_filter
 from pointcluster.functions.labels import normalize_label
 from pointcluster.plans.common import SEED, load_readings
+from pointcluster.plans.kmeans_sql import READINGS_SQL, lloyd_sql, nearest_sql, sample_start_sql
 from pointcluster.plans.evaluation_jobs import fit_and_label
 
 TEST_FRACTION = 0.2
 # Most label centroids shipped to the tasks (labels travel as literals).
 MAX_LABEL_CENTROIDS = 100_000
 
+_NORMALIZED = "NULLIF(lower(regexp_replace(label, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '')"
+
+_LABELLED_POINTS = (
+    "SELECT 0 AS g, reading_id AS pid, reading_id AS hid, x, y, " + _NORMALIZED + " AS label FROM ("
+    + READINGS_SQL + ")"
+)
+
+
+def _with_final_labels(final_sql: str) -> str:
+    """The global fit over labelled readings, plus a CTE ``f`` of each reading's final cluster and label.
+
+    ``final_sql`` may start with more CTEs (", name AS (...)") before its SELECT.
+    """
+    final_labels = (
+        ", f AS (SELECT a.pid, a.cid AS cluster_id, a.d, p.label FROM ("
+        + nearest_sql("p", "c10")
+        + ") a JOIN p ON a.pid = p.pid)\n"
+    )
+    return lloyd_sql(_LABELLED_POINTS, sample_start_sql(3), 10, final_labels + final_sql)
+
+
+CLUSTER_LABEL_CROSSTAB_SQL = _with_final_labels(
+    "SELECT cluster_id, label, count(*) AS n FROM f WHERE label IS NOT NULL GROUP BY 1, 2"
+)
+
+_TOP = """
+top AS (SELECT cluster_id, label, n FROM (SELECT cluster_id, label, count(*) AS n FROM {src} WHERE label IS NOT NULL
+        GROUP BY 1, 2) QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, label) = 1)
+"""
+
+CLUSTER_LABEL_PURITY_SQL = _with_final_labels(
+    ", " + _TOP.format(src="f") + """
+SELECT c.cid AS cluster_id, coalesce(t.labeled, 0) AS labeled, top.label AS top_label, top.n AS top_count,
+       top.n / t.labeled AS purity
+FROM c10 c
+LEFT JOIN (SELECT cluster_id, count(*) AS labeled FROM f WHERE label IS NOT NULL GROUP BY 1) t ON t.cluster_id = c.cid
+LEFT JOIN top ON top.cluster_id = c.cid
+"""
+)
+
+PREDICT_LABELS_BY_CLUSTER_SQL = _with_final_labels(
+    ", " + _TOP.format(src="f") + """
+SELECT f.pid AS reading_id, f.cluster_id, top.label AS predicted_label
+FROM f LEFT JOIN top ON top.cluster_id = f.cluster_id WHERE f.label IS NULL
+"""
+)
+
+LABEL_HOLDOUT_ACCURACY_SQL = _with_final_labels(
+    ", k AS (SELECT *, ('0x' || substr(md5('42:' || CAST(pid AS VARCHAR)), 1, 13))::BIGINT < 0.2 * 4503599627370496 AS is_test "
+    "FROM f WHERE label IS NOT NULL), "
+    + _TOP.format(src="(SELECT * FROM k WHERE NOT is_test)") + """
+, per AS (
+  SELECT k.cluster_id, count(*) FILTER (WHERE NOT is_test) AS train, count(*) FILTER (WHERE is_test) AS test,
+         count(*) FILTER (WHERE is_test AND k.label = top.label) AS correct
+  FROM k LEFT JOIN top ON top.cluster_id = k.cluster_id GROUP BY k.cluster_id)
+SELECT cluster_id, train, test, correct, correct / test AS accuracy FROM per WHERE test > 0
+UNION ALL
+SELECT NULL, sum(train), sum(test), sum(correct), sum(correct) / sum(test) FROM per
+"""
+)
+
+LABEL_CENTROID_CLASSIFIER_SQL = f"""
+WITH r AS (SELECT reading_id, x, y, {_NORMALIZED} AS label FROM ({READINGS_SQL})),
+c AS (SELECT label, avg(x) AS cx, avg(y) AS cy FROM r WHERE label IS NOT NULL GROUP BY label)
+SELECT r.reading_id, c.label AS predicted_label,
+       sqrt((r.x - c.cx) * (r.x - c.cx) + (r.y - c.cy) * (r.y - c.cy)) AS distance
+FROM r LEFT JOIN c ON TRUE WHERE r.label IS NULL
+QUALIFY row_number() OVER (PARTITION BY r.reading_id ORDER BY distance, c.label) = 1
+"""
+
 
 def _labelled_clusters(spark: SparkSession, tables_dir: str) -> tuple[CentroidSet, DataFrame]:
     model, labelled = fit_and_label(spark, tables_dir, ["label"])

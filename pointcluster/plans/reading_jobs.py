@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pointcluster.operators.points import OK, as_points, coordinate_status
 from pointcluster.plans.common import load_readings
+from pointcluster.plans.kmeans_sql import READINGS_SQL
 from pointcluster.session import run_dir
 from pointcluster.sources.sinks import write_points_text
 from pointcluster.sources.tables import distinct_readings, table
@@ -18,6 +19,32 @@ from pointcluster.sources.tables import distinct_readings, table
 # Seconds after which a reading counts as late.
 LATE_AFTER_SECONDS = 3600.0
 
+DEDUPE_EDGE_POINTS_SQL = "SELECT DISTINCT * FROM edge_points"
+
+VALIDATE_EDGE_POINTS_SQL = """
+SELECT reading_id,
+       CASE WHEN any_value(x) IS NULL OR any_value(y) IS NULL THEN 'missing'
+            WHEN NOT (isfinite(any_value(x)) AND isfinite(any_value(y))) THEN 'non_finite'
+            ELSE 'ok' END AS status
+FROM edge_points GROUP BY reading_id
+"""
+
+POINT_STATS_PER_DEVICE_SQL = f"""
+SELECT device_id, count(*) AS n, min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y,
+       avg(x) AS mean_x, avg(y) AS mean_y
+FROM ({READINGS_SQL}) GROUP BY device_id
+"""
+
+LATE_READINGS_REPORT_SQL = """
+SELECT device_id, count(*) AS readings, count(*) FILTER (WHERE delay > 3600) AS late, max(delay) AS max_delay_seconds
+FROM (
+  SELECT DISTINCT reading_id, device_id, (epoch_us(arrival_time) - epoch_us(event_time)) / 1000000.0 AS delay
+  FROM edge_points)
+GROUP BY device_id
+"""
+
+AS_POINTS_SQL = "SELECT reading_id AS point_id, x, y FROM edge_points"
+
 
 def dedupe_edge_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per reading_id, every column as delivered."""
