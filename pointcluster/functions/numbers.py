@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters the JVM's String.trim removes: every code point up to U+0020.
-BLANKS = r"[\x00-\x20]"
+BLANK_CHARS = "".join(chr(c) for c in range(0x21))
 
 # The JVM floating-point literal grammar, ASCII digits only: an optional sign,
 # then NaN, Infinity, a decimal with optional exponent and f/F/d/D suffix, or a
@@ -26,7 +26,7 @@ JAVA_NUMBER = (
 
 def trim_blanks(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020, like ``String.trim``."""
-    return F.regexp_replace(col, rf"\A{BLANKS}+|{BLANKS}+\z", "")
+    return F.btrim(col, F.lit(BLANK_CHARS))
 
 
 def is_java_number(col: Column) -> Column:

@@ -19,12 +19,13 @@ from pyspark.sql.types import StringType
 
 def split_fields(col: Column) -> Column:
     """Split at every comma, without quoting, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(col, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(col, F.lit(",")), ",", -1)
 
 
 def strip_parens(col: Column) -> Column:
     """Remove one leading ``(`` and then one trailing ``)``, if present."""
-    return F.regexp_replace(F.regexp_replace(col, r"\A\(", ""), r"\)\z", "")
+    opened = F.when(col.startswith("("), col.substr(F.lit(2), F.length(col))).otherwise(col)
+    return F.when(opened.endswith(")"), opened.substr(F.lit(1), F.length(opened) - 1)).otherwise(opened)
 
 
 def field(fields: Column, i: int) -> Column:
