@@ -219,3 +219,67 @@ def round_stats_function(models: list[CentroidSet], x_col: str = "x", y_col: str
 
 
 ROUND_STATS_SCHEMA = "model int, cluster_id int, sx double, sy double, n bigint, sd2 double"
+
+
+DISTANCE_STATS_SCHEMA = "model int, n bigint, sd2 double, sd double, dmax double"
+
+
+def distance_stats_function(models: list[CentroidSet], x_col: str = "x", y_col: str = "y"):
+    """A ``mapInPandas`` function giving, per Arrow batch and model, distance totals.
+
+    Emits one row per model: points labelled, sum of squared distances, sum of
+    distances and the largest distance to the nearest centroid.
+    """
+    arrays = _model_arrays(models)
+
+    def _stats(batches):
+        for pdf in batches:
+            xv = pdf[x_col].to_numpy(dtype=np.float64, na_value=np.nan)
+            yv = pdf[y_col].to_numpy(dtype=np.float64, na_value=np.nan)
+            rows = []
+            for mi, (_, cx, cy) in enumerate(arrays):
+                i, d = nearest_numpy(xv, yv, cx, cy)
+                d = d[i >= 0]
+                if len(d):
+                    rows.append((mi, len(d), float(np.sum(d * d)), float(np.sum(d)), float(np.max(d))))
+            if rows:
+                yield pd.DataFrame(rows, columns=["model", "n", "sd2", "sd", "dmax"])
+
+    return _stats
+
+
+FARTHEST_SCHEMA = "model int, point_id bigint, cluster_id int, distance double"
+
+
+def farthest_function(models: list[CentroidSet], top: int, id_col: str, x_col: str = "x", y_col: str = "y"):
+    """A ``mapInPandas`` function keeping, per Arrow batch and model, the ``top`` farthest points.
+
+    Points are ordered by distance to their nearest centroid, largest first,
+    then by id; the overall top rows are among the union of these batch tops.
+    """
+    arrays = _model_arrays(models)
+
+    def _top(batches):
+        for pdf in batches:
+            ids = pdf[id_col].to_numpy(dtype=np.int64)
+            xv = pdf[x_col].to_numpy(dtype=np.float64, na_value=np.nan)
+            yv = pdf[y_col].to_numpy(dtype=np.float64, na_value=np.nan)
+            parts = []
+            for mi, (cids, cx, cy) in enumerate(arrays):
+                i, d = nearest_numpy(xv, yv, cx, cy)
+                ok = np.nonzero(i >= 0)[0]
+                order = ok[np.lexsort((ids[ok], -d[ok]))][:top]
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            "model": np.full(len(order), mi, dtype=np.int32),
+                            "point_id": ids[order],
+                            "cluster_id": cids[i[order]].astype(np.int32),
+                            "distance": d[order],
+                        }
+                    )
+                )
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return _top

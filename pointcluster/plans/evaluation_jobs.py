@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointcluster.functions.geometry import CentroidSet, distance
+from pointcluster.functions.geometry import (
+    DISTANCE_STATS_SCHEMA,
+    FARTHEST_SCHEMA,
+    CentroidSet,
+    distance,
+    distance_stats_function,
+    farthest_function,
+)
 from pointcluster.operators.assign import assign_to_models
 from pointcluster.plans.common import cache, global_fit, load_readings, saved_models
 from pointcluster.plans.kmeans_sql import (
@@ -102,31 +109,50 @@ def label_points_final_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _set_name(names: list[str]) -> F.Column:
+    return F.element_at(F.array(*[F.lit(n) for n in names]), F.col("model") + 1)
+
+
 def clustering_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per saved set: readings, total squared error, mean and largest distance to the nearest centroid."""
+    """Per saved set: readings, total squared error, mean and largest distance to the nearest centroid.
+
+    Every Arrow batch is labelled against all sets at once and sends only one
+    row of totals per set to the final aggregate.
+    """
     names, models = saved_models(spark, tables_dir)
     pts = load_readings(spark, tables_dir).select("x", "y")
-    d = F.col("distance")
-    return (
-        assign_to_models(pts, [(n,) for n in names], models, ["set_name"])
-        .groupBy("set_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(d * d).alias("cost"), F.avg(d).alias("mean_distance"), F.max(d).alias("max_distance"))
+    totals = (
+        pts.mapInPandas(distance_stats_function(models), DISTANCE_STATS_SCHEMA)
+        .groupBy("model")
+        .agg(F.sum("n").alias("n"), F.sum("sd2").alias("cost"), F.sum("sd").alias("sd"), F.max("dmax").alias("max_distance"))
+    )
+    return totals.select(
+        _set_name(names).alias("set_name"),
+        "n",
+        "cost",
+        (F.col("sd") / F.col("n")).alias("mean_distance"),
+        "max_distance",
     )
 
 
 def farthest_points_topk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved set, the 100 readings farthest from their nearest centroid (ties by reading_id).
 
-    ``row_number() <= 100`` is planned with a partial window group limit, so
-    each partition sends at most 100 rows per set to the final ranking.
+    Each Arrow batch keeps its own 100 farthest per set, so at most 100 rows
+    per set and batch reach the final ranking, a ``row_number() <= 100``
+    window that also runs a partial group limit before its shuffle.
     """
     names, models = saved_models(spark, tables_dir)
     pts = load_readings(spark, tables_dir).select("reading_id", "x", "y")
-    labelled = assign_to_models(pts, [(n,) for n in names], models, ["set_name"])
-    w = Window.partitionBy("set_name").orderBy(F.col("distance").desc(), F.col("reading_id"))
-    ranked = labelled.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= TOP_FARTHEST).select(
-        "set_name", F.col("rank").cast("int").alias("rank"), "reading_id", "cluster_id", "distance"
+    tops = pts.mapInPandas(farthest_function(models, TOP_FARTHEST, "reading_id"), FARTHEST_SCHEMA)
+    w = Window.partitionBy("model").orderBy(F.col("distance").desc(), F.col("point_id"))
+    ranked = tops.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_FARTHEST)
+    return ranked.select(
+        _set_name(names).alias("set_name"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("point_id").alias("reading_id"),
+        "cluster_id",
+        "distance",
     )
 
 
