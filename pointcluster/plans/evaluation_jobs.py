@@ -20,7 +20,7 @@ from pointcluster.functions.geometry import (
     farthest_function,
 )
 from pointcluster.operators.assign import assign_to_models
-from pointcluster.plans.common import cache, global_fit, load_readings, saved_models
+from pointcluster.plans.common import cache, global_fit, load_readings, saved_models, utc_date
 from pointcluster.plans.kmeans_sql import (
     READINGS_SQL,
     SETS_AS_SAVED_SQL,
@@ -33,6 +33,8 @@ from pointcluster.plans.kmeans_sql import (
 from pointcluster.session import run_dir
 
 TOP_FARTHEST = 100
+# Quantile of a cluster's distances beyond which a reading is an outlier.
+OUTLIER_QUANTILE = 0.99
 
 _FINAL_LABELS = "(" + nearest_sql("p", "c10") + ")"
 
@@ -78,6 +80,20 @@ SELECT device_id, cluster_id, n, n / sum(n) OVER (PARTITION BY device_id) AS sha
 """,
 )
 
+CLUSTER_DAILY_MIX_SQL = lloyd_sql(
+    "SELECT 0 AS g, reading_id AS pid, reading_id AS hid, x, y, "
+    "DATE '1970-01-01' + CAST(floor(epoch_us(event_time) / 86400000000) AS INTEGER) AS event_date FROM ("
+    + READINGS_SQL
+    + ")",
+    sample_start_sql(3),
+    10,
+    """
+SELECT event_date, cluster_id, n, n / sum(n) OVER (PARTITION BY event_date) AS share FROM (
+  SELECT p.event_date, f.cid AS cluster_id, count(*) AS n
+  FROM (""" + nearest_sql("p", "c10") + """) f JOIN p ON f.pid = p.pid GROUP BY 1, 2)
+""",
+)
+
 CLUSTER_REPRESENTATIVES_SQL = global_fit_sql(
     "SELECT cid AS cluster_id, pid AS reading_id, x, y, d AS distance FROM ("
     + nearest_sql("p", "c10")
@@ -205,3 +221,32 @@ def cluster_representatives_job(spark: SparkSession, tables_dir: str) -> DataFra
     return labelled.groupBy("cluster_id").agg(best).select(
         "cluster_id", "best.reading_id", "best.x", "best.y", "best.distance"
     )
+
+
+def cluster_daily_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per UTC event date and final k=3 cluster, and each cluster's share of the day.
+
+    Shows how the mix of clusters moves over time; clock resets form their
+    own 1970 dates.
+    """
+    _, labelled = fit_and_label(spark, tables_dir, ["event_time"])
+    counts = labelled.groupBy(utc_date(F.col("event_time")).alias("event_date"), "cluster_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # The window runs over at most k rows per date.
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("event_date")))
+
+
+def outlier_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings farther from their final centroid than their cluster's 99th-percentile distance.
+
+    The threshold per cluster is ``percentile_approx`` (rank error at most
+    n / 10,000); the thresholds (k rows) are broadcast back to the readings.
+    Returns ``(reading_id, cluster_id, distance, threshold)``.
+    """
+    _, labelled = fit_and_label(spark, tables_dir)
+    thresholds = labelled.groupBy("cluster_id").agg(
+        F.percentile_approx("distance", OUTLIER_QUANTILE, 10_000).alias("threshold")
+    )
+    joined = labelled.join(F.broadcast(thresholds), "cluster_id")
+    return joined.where(F.col("distance") > F.col("threshold")).select("reading_id", "cluster_id", "distance", "threshold")

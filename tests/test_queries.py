@@ -57,6 +57,7 @@ STATED = {
         evaluation_jobs.cluster_representatives_job,
         evaluation_jobs.CLUSTER_REPRESENTATIVES_SQL,
     ),
+    "cluster_daily_mix": (evaluation_jobs.cluster_daily_mix_job, evaluation_jobs.CLUSTER_DAILY_MIX_SQL),
 }
 
 
@@ -193,3 +194,23 @@ def test_staged_report_fits_the_kept_points(spark, small_tables):
     assert 1 <= final <= 3
     kept = text_jobs.read_points_csv_job(spark, small_tables).where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
     assert rep.where(F.col("section") == "point").count() == kept.count()
+
+
+def test_outliers_are_exactly_the_readings_beyond_a_valid_threshold(spark, small_tables):
+    got = evaluation_jobs.outlier_readings_job(spark, small_tables).collect()
+    labels = evaluation_jobs.label_points_final_job(spark, small_tables).collect()
+    by_cluster: dict[int, list] = {}
+    for r in labels:
+        by_cluster.setdefault(r.cluster_id, []).append(r)
+    thresholds = {r.cluster_id: r.threshold for r in got}
+    for cid, rs in by_cluster.items():
+        ds = sorted(r.distance for r in rs)
+        n = len(ds)
+        if cid not in thresholds:
+            # No reading beyond the threshold: the threshold is the largest distance.
+            continue
+        th = thresholds[cid]
+        ranks = [i + 1 for i, d in enumerate(ds) if d == th]
+        assert ranks and min(abs(k - math.ceil(0.99 * n)) for k in ranks) <= 0.01 * n + 1e-9
+        want = sorted(r.reading_id for r in rs if r.distance > th)
+        assert sorted(r.reading_id for r in got if r.cluster_id == cid) == want
