@@ -1,4 +1,4 @@
-"""Jobs that judge clusterings: costs, separation, spread, outliers and examples.
+"""Jobs that evaluate clusterings: costs, separation, spread, outliers and examples.
 
 The global model is the k=3, ten-round fit of all readings from the seed-42
 sample. Once fitted, its three centroids are literals, so labelling every

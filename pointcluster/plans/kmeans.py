@@ -12,7 +12,7 @@ Several models over the same points (saved centroid sets, seeds, values of k)
 share each pass over the data: every batch of points is assigned to every
 model and only per (model, cluster) totals leave it.
 
-Reference: S. P. Lloyd, "Least squares quantization in PCM", IEEE
+Algorithm: S. P. Lloyd, "Least squares quantization in PCM", IEEE
 Transactions on Information Theory 28(2), 1982.
 """
 

@@ -15,7 +15,7 @@ from pointcluster.sources.csv_lines import classify_csv_lines, points_from_csv_l
 from pointcluster.sources.sinks import write_points_text
 from pointcluster.sources.tuples import classify_tuple_lines, parse_point_tuples, read_points_text
 
-# Labelled CSV lines, with the result each must give (None: dropped).
+# Labelled CSV lines made up for the test, with the result each must give (None: dropped).
 CSV_CASES = [
     ("x,y,label", None),
     ("1.0,2.0,a", (1.0, 2.0)),
@@ -43,7 +43,7 @@ CSV_CASES = [
     ("nan,1,a", None),
 ]
 
-# (x,y) lines and their results: a point, "origin" for (0, 0), or "bad".
+# (x,y) lines made up for the test, and their results: a point, "origin" for (0, 0), or "bad".
 TUPLE_CASES = [
     ("(1.0,2.0)", (1.0, 2.0)),
     ("( 3 , 4 )", (3.0, 4.0)),
