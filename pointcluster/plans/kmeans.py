@@ -32,7 +32,9 @@ from pointcluster.functions.geometry import (
     round_stats_function,
 )
 from pointcluster.functions.numbers import is_finite
+from pointcluster.operators.assign import assign_clusters
 from pointcluster.operators.sampling import sample_centroids
+from pointcluster.operators.update import update_centroids
 
 CENTROIDS_SCHEMA = "cluster_id int, cx double, cy double, n bigint"
 TRACE_SCHEMA = "iteration int, cluster_id int, cx double, cy double"
@@ -265,3 +267,14 @@ def kmeans_trace(
 def model_table(spark: SparkSession, model: CentroidSet) -> DataFrame:
     """A model as a ``(cluster_id, cx, cy)`` table."""
     return spark.createDataFrame(list(zip(model.ids, model.cx, model.cy)), "cluster_id int, cx double, cy double")
+
+
+def kmeans_step(points: DataFrame, centroids: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """One round from given centroids: assign beside the data, then average.
+
+    ``centroids`` is ``(cluster_id, cx, cy)``; returns ``(cluster_id, cx, cy, n)``
+    with empty clusters dropped and the rest renumbered from 0. The plan is a
+    narrow labelling step, a partial aggregate, one shuffle of at most k rows
+    per partition and a final aggregate.
+    """
+    return update_centroids(assign_clusters(points, centroids, x=x, y=y), x=x, y=y)

@@ -204,3 +204,43 @@ def test_assignment_does_not_shuffle_and_a_round_aggregates_before_it_does(spark
     rnd = df.select("x", best.alias("b")).groupBy("b.cluster_id").agg(F.sum("x"))
     plan = rnd._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") < plan.rindex("partial_sum")
+
+
+def test_generated_points_are_seeded_and_uniform(spark):
+    from pointcluster.sources.generate import generate_points
+
+    rows = generate_points(spark, 10_000, seed=42).orderBy("point_id").collect()
+    assert (rows[0].x, rows[0].y) == (0.03887309277581452, 0.5485385265486498)
+    assert (rows[1].x, rows[1].y) == (0.8875963192842318, 0.7642397072755729)
+    assert all(0.0 <= r.x < 1.0 and 0.0 <= r.y < 1.0 for r in rows)
+    again = generate_points(spark, 10_000, seed=42, num_partitions=3).orderBy("point_id").collect()
+    assert again == rows
+    assert generate_points(spark, 0).count() == 0
+
+
+def test_one_composed_round_equals_a_fit_round(spark):
+    from pointcluster.plans.kmeans import kmeans_step
+
+    rng = random.Random(2)
+    pts = [(rng.uniform(0, 30), rng.uniform(0, 30)) for _ in range(300)]
+    df = points(spark, pts)
+    start = pts[:4]
+    got = sorted((r.cluster_id, r.cx, r.cy, r.n) for r in kmeans_step(df, centroids(spark, start)).collect())
+    f = fit(df, 4, 1, initial=CentroidSet.from_points(start))
+    want = sorted((i, cx, cy, f.counts[i]) for i, cx, cy in zip(f.final.ids, f.final.cx, f.final.cy))
+    assert [(a, n) for a, _, _, n in got] == [(a, n) for a, _, _, n in want]
+    for g, w in zip(got, want):
+        assert g[1] == pytest.approx(w[1]) and g[2] == pytest.approx(w[2])
+
+
+def test_report_from_a_text_path(spark, scratch):
+    from pointcluster.plans.report_jobs import cluster_report
+    from pointcluster.sources.sinks import write_points_text
+
+    path = f"{scratch}/demo"
+    write_points_text(points(spark, FOUR, with_id=False), path)
+    rep = cluster_report(spark, path, k=2, initial=CentroidSet.from_points(FOUR[:2]))
+    sections = {r.section: r["count"] for r in rep.groupBy("section").count().collect()}
+    assert sections == {"point": 4, "initial": 2, "final": 2}
+    final = sorted((r.x, r.y) for r in rep.where("section = 'final'").collect())
+    assert final == [(1.5, 2.5), (8.5, 7.5)]
