@@ -244,3 +244,16 @@ def test_report_from_a_text_path(spark, scratch):
     assert sections == {"point": 4, "initial": 2, "final": 2}
     final = sorted((r.x, r.y) for r in rep.where("section = 'final'").collect())
     assert final == [(1.5, 2.5), (8.5, 7.5)]
+
+
+def test_upsert_replaces_refitted_sets_wholly_and_keeps_the_rest(spark, scratch):
+    from pointcluster.plans.models import upsert_models
+
+    path = f"{scratch}/models"
+    schema = "set_name string, cluster_id int, cx double, cy double, n long"
+    # Two made-up saved sets.
+    saved = [("a", 0, 0.0, 0.0, None), ("a", 1, 5.0, 5.0, None), ("a", 2, 9.0, 9.0, None), ("b", 0, 1.0, 1.0, None)]
+    spark.createDataFrame(saved, schema).write.partitionBy("set_name").parquet(path)
+    upsert_models(spark, path, spark.createDataFrame([("a", 0, 2.0, 2.0, 7)], schema))
+    rows = sorted(tuple(r) for r in spark.read.parquet(path).select("set_name", "cluster_id", "cx", "cy", "n").collect())
+    assert rows == [("a", 0, 2.0, 2.0, 7), ("b", 0, 1.0, 1.0, None)]
