@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from pointcluster.functions.numbers import is_finite
 
@@ -30,13 +31,22 @@ def usable(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 def distinct_readings(edge_points: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per reading_id, with the columns asked for (all by default).
 
-    Copies of a reading are equal in every column, so any copy will do; the
-    aggregation combines copies map-side before it shuffles by reading_id.
+    Copies of a reading are equal in every column, so the readings are grouped
+    by reading_id together with their other non-floating columns, and the
+    floating ones (x, y) are taken with ``first``: every aggregate buffer is
+    fixed-width, so this is a hash aggregate that combines copies map-side
+    before it shuffles, and x and y pass through untouched (-0.0 and NaN
+    included, which grouping on them would normalize).
     """
-    cols = columns or edge_points.columns
+    cols = list(columns or edge_points.columns)
     if "reading_id" not in cols:
         cols = ["reading_id", *cols]
-    return edge_points.select(*cols).dropDuplicates(["reading_id"])
+    picked = edge_points.select(*cols)
+    floats = [f.name for f in picked.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    keys = [c for c in cols if c not in floats]
+    if not floats:
+        return picked.distinct()
+    return picked.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats]).select(*cols)
 
 
 def readings(edge_points: DataFrame, columns: list[str] | None = None) -> DataFrame:
