@@ -173,3 +173,24 @@ def test_java_number_guard_matches_the_cast(spark):
     df = spark.createDataFrame([(f"{t},{t},a",) for t in tokens], "line string")
     assert points_from_csv_lines(df).where(F.col("x").isNull()).count() == 0
     assert points_from_csv_lines(df).count() == len(tokens)
+
+
+def test_label_normalization(spark):
+    from pointcluster.functions.labels import normalize_label
+
+    # Made-up labels: blanks, tabs, case, composed and decomposed accents.
+    cases = [
+        ("  Forêt\t", "forêt"),
+        ("forêt", "forêt"),
+        ("RIDGE", "ridge"),
+        ("ridge\t", "ridge"),
+        ("", None),
+        ("\t \r", None),
+        (None, None),
+        ("n/a", "n/a"),
+        ("Ünknown ", "ünknown"),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, label string")
+    got = {r.i: r.n for r in df.select("i", normalize_label(F.col("label")).alias("n")).collect()}
+    assert [got[i] for i in range(len(cases))] == [w for _, w in cases]
+    assert got[0] != got[1]
