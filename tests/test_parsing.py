@@ -194,3 +194,18 @@ def test_label_normalization(spark):
     got = {r.i: r.n for r in df.select("i", normalize_label(F.col("label")).alias("n")).collect()}
     assert [got[i] for i in range(len(cases))] == [w for _, w in cases]
     assert got[0] != got[1]
+
+
+def test_path_readers_and_stager(spark, scratch):
+    from pointcluster.sources.csv_lines import read_points_csv
+    from pointcluster.sources.sinks import stage_csv_path_to_text
+
+    src, dst = f"{scratch}/csv", f"{scratch}/staged"
+    lines = [line for line, _ in CSV_CASES if "\r" not in line]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(src)
+    want = sorted((repr(w[0]), repr(w[1])) for line, w in CSV_CASES if w is not None and "\r" not in line)
+    got = sorted((repr(r.x), repr(r.y)) for r in read_points_csv(spark, src).collect())
+    assert got == want
+    stage_csv_path_to_text(spark, src, dst)
+    back = sorted((repr(r.x), repr(r.y)) for r in read_points_text(spark, dst).collect())
+    assert back == want
