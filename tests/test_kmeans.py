@@ -257,3 +257,17 @@ def test_upsert_replaces_refitted_sets_wholly_and_keeps_the_rest(spark, scratch)
     upsert_models(spark, path, spark.createDataFrame([("a", 0, 2.0, 2.0, 7)], schema))
     rows = sorted(tuple(r) for r in spark.read.parquet(path).select("set_name", "cluster_id", "cx", "cy", "n").collect())
     assert rows == [("a", 0, 2.0, 2.0, 7), ("b", 0, 1.0, 1.0, None)]
+
+
+def test_assign_per_group_uses_each_groups_own_centroids(spark):
+    from pointcluster.plans.grouped import assign_per_group
+
+    pts = spark.createDataFrame(
+        [("a", 0.0, 0.0), ("a", 9.0, 9.0), ("b", 0.0, 0.0), ("b", 9.0, 9.0)], "g string, x double, y double"
+    )
+    cents = spark.createDataFrame(
+        [("a", 0, 1.0, 1.0, 1), ("a", 1, 8.0, 8.0, 1), ("b", 0, 10.0, 10.0, 1), ("b", 1, -1.0, -1.0, 1)],
+        "g string, cluster_id int, cx double, cy double, n long",
+    )
+    got = {(r.g, r.x): r.cluster_id for r in assign_per_group(pts, cents, ["g"]).collect()}
+    assert got == {("a", 0.0): 0, ("a", 9.0): 1, ("b", 0.0): 1, ("b", 9.0): 0}
