@@ -29,11 +29,6 @@ def trim_blanks(col: Column) -> Column:
     return F.btrim(col, F.lit(BLANK_CHARS))
 
 
-def is_java_number(col: Column) -> Column:
-    """True where the trimmed text is a JVM double literal; null for null input."""
-    return trim_blanks(col).rlike(JAVA_NUMBER)
-
-
 def java_double(col: Column) -> Column:
     """The double a JVM would parse from the text, or null if it is not a number.
 

@@ -264,11 +264,6 @@ def kmeans_trace(
     return trace_table(points.sparkSession, fit(points, k, max_iter, seed, id_col, initial))
 
 
-def model_table(spark: SparkSession, model: CentroidSet) -> DataFrame:
-    """A model as a ``(cluster_id, cx, cy)`` table."""
-    return spark.createDataFrame(list(zip(model.ids, model.cx, model.cy)), "cluster_id int, cx double, cy double")
-
-
 def kmeans_step(points: DataFrame, centroids: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """One round from given centroids: assign beside the data, then average.
 

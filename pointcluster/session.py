@@ -40,11 +40,6 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it."""
-    return shared_dir(spark)
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, under the shared folder."""
     base = shared_dir(spark)
