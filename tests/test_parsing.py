@@ -209,3 +209,56 @@ def test_path_readers_and_stager(spark, scratch):
     stage_csv_path_to_text(spark, src, dst)
     back = sorted((repr(r.x), repr(r.y)) for r in read_points_text(spark, dst).collect())
     assert back == want
+
+
+def _random_token(rng):
+    """A random JVM double literal and the value it denotes."""
+    sign = rng.choice(["", "+", "-"])
+    kind = rng.random()
+    if kind < 0.05:
+        word = rng.choice(["NaN", "Infinity"])
+        return sign + word, float(("-" if sign == "-" else "") + ("nan" if word == "NaN" else "inf"))
+    suffix = rng.choice(["", "", "d", "D", "f", "F"])
+    if kind < 0.2:
+        whole = "".join(rng.choice("0123456789abcdefABCDEF") for _ in range(rng.randint(0, 5)))
+        frac = "".join(rng.choice("0123456789abcdef") for _ in range(rng.randint(0, 5)))
+        if not whole and not frac:
+            whole = "1"
+        mant = whole + ("." + frac if frac or rng.random() < 0.5 else "")
+        exp = rng.randint(-30, 30)
+        text = f"{sign}0{rng.choice('xX')}{mant}{rng.choice('pP')}{exp}"
+        return text + suffix, float.fromhex(f"{sign}0x{mant or '0'}p{exp}")
+    whole = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 12)))
+    frac = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 12)))
+    if not whole and not frac:
+        whole = "0"
+    mant = whole + ("." + frac if frac or (whole and rng.random() < 0.3) else "")
+    exp = f"{rng.choice('eE')}{rng.choice(['', '+', '-'])}{rng.randint(0, 330)}" if rng.random() < 0.4 else ""
+    text = sign + mant + exp
+    return text + suffix, float(text)
+
+
+def test_numbers_parse_to_the_nearest_double(spark):
+    from pointcluster.functions.numbers import java_double
+
+    rng = random.Random(1234)
+    # Made-up tokens in the JVM literal grammar, some with blanks around them.
+    cases = [_random_token(rng) for _ in range(3000)]
+    padded = [(rng.choice(["", " ", "\t", "\x00"]) + t + rng.choice(["", " ", "\r"]), v) for t, v in cases]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(padded)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", java_double(F.col("t")).alias("v")).collect()}
+    for i, (t, want) in enumerate(padded):
+        assert got[i] is not None, t
+        assert (math.isnan(got[i]) and math.isnan(want)) or got[i] == want, (t, got[i], want)
+
+
+@pytest.mark.parametrize(
+    "token",
+    ["inf", "-inf", "nan", "NAN", "infinity", "INFINITY", "1_000", "１２", "1e", "e5", ".", "+", "-", "0x1.8",
+     "0x", "1.2.3", "--1", "+-1", "1d5", "1 2", "1,5", "0x1p", "NaNd", "Infinityf", "1ee5", "0b101", "", " ", "1e+"],
+)
+def test_near_miss_tokens_are_not_numbers(spark, token):
+    from pointcluster.functions.numbers import java_double
+
+    df = spark.createDataFrame([(token,)], "t string")
+    assert df.select(java_double(F.col("t")).alias("v")).collect()[0].v is None
