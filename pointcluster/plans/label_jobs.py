@@ -168,9 +168,8 @@ def label_holdout_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFram
         F.sum("correct").alias("correct"),
     )
     rows = per_cluster.where(F.col("test") > 0).unionByName(overall)
-    return rows.select(
-        "cluster_id", "train", "test", "correct", (F.col("correct") / F.col("test")).alias("accuracy")
-    )
+    accuracy = F.when(F.col("test") > 0, F.col("correct") / F.col("test"))
+    return rows.select("cluster_id", "train", "test", "correct", accuracy.alias("accuracy"))
 
 
 def label_centroid_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
