@@ -94,6 +94,20 @@ SELECT event_date, cluster_id, n, n / sum(n) OVER (PARTITION BY event_date) AS s
 """,
 )
 
+DEVICE_DRIFT_DAILY_SQL = global_fit_sql(
+    """
+, m AS (
+  SELECT device_id, DATE '1970-01-01' + CAST(floor(epoch_us(event_time) / 86400000000) AS INTEGER) AS event_date,
+         count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y
+  FROM (""" + READINGS_SQL + """) GROUP BY 1, 2
+)
+SELECT m.device_id, m.event_date, m.n, m.mean_x, m.mean_y, c.cid AS cluster_id,
+       sqrt((m.mean_x - c.cx) * (m.mean_x - c.cx) + (m.mean_y - c.cy) * (m.mean_y - c.cy)) AS distance
+FROM m CROSS JOIN c10 c
+QUALIFY row_number() OVER (PARTITION BY m.device_id, m.event_date ORDER BY distance, c.cid) = 1
+"""
+)
+
 CLUSTER_REPRESENTATIVES_SQL = global_fit_sql(
     "SELECT cid AS cluster_id, pid AS reading_id, x, y, d AS distance FROM ("
     + nearest_sql("p", "c10")
@@ -250,3 +264,24 @@ def outlier_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     joined = labelled.join(F.broadcast(thresholds), "cluster_id")
     return joined.where(F.col("distance") > F.col("threshold")).select("reading_id", "cluster_id", "distance", "threshold")
+
+
+def device_drift_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC event date: the mean reading and its nearest final k=3 centroid.
+
+    A sensor that drifts shows its daily mean moving away from every cluster,
+    so the distance grows from day to day. The per-(device, day) means are a
+    map-side partial aggregate; their labelling uses the three final centroids
+    as literals.
+    """
+    readings = load_readings(spark, tables_dir, ["device_id", "event_time"])
+    pts = cache(readings)
+    try:
+        model = global_fit(pts).final
+    finally:
+        pts.unpersist()
+    means = readings.groupBy("device_id", utc_date(F.col("event_time")).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")
+    )
+    labelled = assign_to_models(means, [()], [model], x="mean_x", y="mean_y")
+    return labelled.select("device_id", "event_date", "n", "mean_x", "mean_y", "cluster_id", "distance")

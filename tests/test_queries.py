@@ -58,6 +58,7 @@ STATED = {
         evaluation_jobs.CLUSTER_REPRESENTATIVES_SQL,
     ),
     "cluster_daily_mix": (evaluation_jobs.cluster_daily_mix_job, evaluation_jobs.CLUSTER_DAILY_MIX_SQL),
+    "device_drift_daily": (evaluation_jobs.device_drift_daily_job, evaluation_jobs.DEVICE_DRIFT_DAILY_SQL),
 }
 
 
