@@ -271,3 +271,31 @@ def test_assign_per_group_uses_each_groups_own_centroids(spark):
     )
     got = {(r.g, r.x): r.cluster_id for r in assign_per_group(pts, cents, ["g"]).collect()}
     assert got == {("a", 0.0): 0, ("a", 9.0): 1, ("b", 0.0): 1, ("b", 9.0): 0}
+
+
+def test_salted_group_join_moves_only_the_centroids(spark):
+    from pointcluster.plans.grouped import _nearest_in_array, _packed
+
+    rows = [("hot" if i % 3 else f"g{i % 7}", i, float(i % 50), float(i % 17)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, point_id long, x double, y double")
+    salt = F.pmod(F.xxhash64("point_id"), F.lit(4)).cast("int").alias("__salt")
+    cached = (
+        df.select("g", "x", "y", salt).repartition(F.col("g"), F.col("__salt")).sortWithinPartitions("g", "__salt").persist()
+    )
+    cached.count()
+    cents = sample_centroids_per_group(df, ["g"], 3).withColumn("n", F.lit(1).cast("long"))
+    side = _packed(cents, ["g"]).withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(3))))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = cached.join(side, ["g", "__salt"]).select("g", _nearest_in_array(F.col("x"), F.col("y")).alias("b"))
+        assert joined.count() == 2000
+        lines = joined._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        cached.unpersist()
+    start = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    scan = next(i for i in range(start, len(lines)) if "InMemoryTableScan" in lines[i])
+    # Between the join and the cached points there is neither an exchange nor a sort.
+    assert not any("Exchange" in line or "Sort [" in line for line in lines[start + 1 : scan])
+    assert any("Exchange hashpartitioning" in line for line in lines[scan + 1 :])
