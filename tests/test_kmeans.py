@@ -299,3 +299,14 @@ def test_salted_group_join_moves_only_the_centroids(spark):
     # Between the join and the cached points there is neither an exchange nor a sort.
     assert not any("Exchange" in line or "Sort [" in line for line in lines[start + 1 : scan])
     assert any("Exchange hashpartitioning" in line for line in lines[scan + 1 :])
+
+
+def test_fit_without_ids_samples_with_a_seeded_random_order(spark):
+    rng = random.Random(8)
+    pts = [(rng.gauss(c, 1), rng.gauss(c, 1)) for c in (0, 30) for _ in range(100)]
+    df = points(spark, pts, with_id=False).coalesce(2)
+    a = sorted((r.cx, r.cy) for r in sample_centroids(df, 2, seed=5, id_col=None).collect())
+    b = sorted((r.cx, r.cy) for r in sample_centroids(df, 2, seed=5, id_col=None).collect())
+    assert a == b and len(a) == 2
+    rows = kmeans_fit(df, k=2, max_iter=10, seed=5).collect()
+    assert sum(r.n for r in rows) == len(pts)
