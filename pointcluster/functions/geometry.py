@@ -27,8 +27,9 @@ from pyspark.sql.functions import pandas_udf
 
 from pointcluster.functions.numbers import is_finite
 
-# Up to this many centroids in all the models of one pass, assignment is a JVM
-# expression; above it, the NumPy kernel is faster.
+# A single model with up to this many centroids is assigned by a JVM
+# expression; larger models, and several models in one pass, use the NumPy
+# kernel, whose cost barely grows with the number of centroids.
 EXPRESSION_MAX_CENTROIDS = 16
 
 # Rows of a batch handled at once by the NumPy kernel, bounding its memory to
