@@ -32,7 +32,7 @@ from pointcluster.functions.geometry import (
     round_stats_function,
 )
 from pointcluster.functions.numbers import is_finite
-from pointcluster.operators.assign import assign_clusters
+from pointcluster.operators.assign import assign_clusters, collect_models
 from pointcluster.operators.sampling import sample_centroids
 from pointcluster.operators.update import update_centroids
 
@@ -216,8 +216,9 @@ def fit(
         elif isinstance(initial, CentroidSet):
             start = initial
         else:
-            start = CentroidSet.from_rows((r["cluster_id"], r["cx"], r["cy"]) for r in initial.collect())
-            start = CentroidSet.from_points(zip(start.cx, start.cy))
+            # A centroid table is small by nature; its size is checked before it is collected.
+            _, models = collect_models(initial.select("cluster_id", "cx", "cy"))
+            start = CentroidSet.from_points(zip(models[0].cx, models[0].cy)) if models else CentroidSet((), (), ())
         return lloyd(cached, [start], max_iter, x, y, with_costs)[0]
 
 
