@@ -17,6 +17,7 @@ document instead of every pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,8 @@ REGISTERS = BAND * BANDS
 BASE = 1.08
 OFFSET = 40
 SMALL_GROUP = 16
-_DEEPER = 3
+#: Registers that the members of a group share, at each splitting of large groups.
+_LENGTHS = (BAND, 8, 14, 26, 50, 98, REGISTERS)
 #: Pairs with a lower likeliest similarity are not verified; five standard errors under 0.8.
 _SLACK = 0.16
 
@@ -117,10 +119,10 @@ def _log_likelihood(similarity: float) -> Column:
 def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` that share a band or its extension, without those that can't be similar by size."""
     live = sketches.select("id", "n", "regs", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    pairs = None
-    for length in range(BAND, REGISTERS + _DEEPER, _DEEPER):
+    pairs: list[DataFrame] = []
+    for length in _LENGTHS:
         ring = F.concat("regs", "regs")
-        key = F.xxhash64("band", F.substring(ring, F.col("band") * BAND + 1, F.lit(min(length, REGISTERS))))
+        key = F.xxhash64("band", F.substring(ring, F.col("band") * BAND + 1, F.lit(length)))
         keyed = live.select("id", "n", "band", key.alias("key"))
         groups = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
         rows = stored(keyed.join(groups, "key"), "bands")
@@ -129,18 +131,19 @@ def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
             few.select("key", F.col("id").alias("b"), F.col("n").alias("nb")), "key"
         )
         many = rows.where(F.col("size") > SMALL_GROUP)
-        central = many.groupBy("id").agg(F.sum("size").alias("rank"))
-        hubs = many.join(central, "id").groupBy("key").agg(F.max(F.struct("rank", -F.col("id"), "n")).alias("hub"))
-        hubs = hubs.select(F.col("key").alias("k"), (-F.col("hub.col2")).alias("b"), F.col("hub.n").alias("nb"))
+        ranked = many.groupBy("id", "n").agg(F.sum("size").alias("rank"), F.collect_list(F.struct("key", "band")).alias("at"))
+        members = ranked.select("id", "n", "rank", F.explode("at.key").alias("key"))
+        hubs = members.groupBy("key").agg(F.max(F.struct("rank", (-F.col("id")).alias("minus"), "n")).alias("hub"))
+        hubs = hubs.select(F.col("key").alias("k"), (-F.col("hub.minus")).alias("b"), F.col("hub.n").alias("nb"))
         stars = many.join(hubs, F.col("key") == F.col("k")).select("key", F.col("id").alias("a"), F.col("n").alias("na"), "b", "nb")
         found = found.where("a < b").unionByName(stars.where("a <> b"))
         fits = F.least("na", "nb") >= similarity * F.greatest("na", "nb")
         found = found.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = found if pairs is None else pairs.unionByName(found)
+        pairs.append(stored(found.distinct(), "pairs"))
         if many.isEmpty():
             break
-        live = many.select("id", "band").join(sketches, "id")
-    return pairs.distinct()
+        live = ranked.join(sketches.select("id", "regs"), "id").select("id", "n", "regs", F.explode("at.band").alias("band"))
+    return reduce(DataFrame.unionByName, pairs).distinct()
 
 
 def _shared(sets: DataFrame) -> DataFrame:
@@ -188,7 +191,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "hashes"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(hashes, "id long, hashes binary"), "sets")
+    # Merged at any size: the list of wanted documents grows with the corpus.
+    sets = stored(texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(hashes, "id long, hashes binary"), "sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("sa")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("sb")), "b")
     near = 100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))

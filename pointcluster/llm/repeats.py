@@ -2,8 +2,7 @@
 
 Every 50-byte string of the corpus is compared with every other, in two steps
 of the same kind: first inside a batch of documents, then across the corpus.
-Strings are sorted by a polynomial hash taken from prefix hashes, so that equal
-ones lie together; the smallest document id of each run of equal hashes keeps
+Strings are sorted by a polynomial hash, so that equal ones lie together; the smallest document id of each run of equal hashes keeps
 the string, and the bytes themselves confirm every match.
 
 For the second step a string goes to the bucket of the smallest hash among its
@@ -21,18 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcluster.llm.common import text_of
+from pointcluster.llm.common import packed_texts, text_of, unpacked_text
 
 LENGTH = 50
 _PART = 8
 #: Strings that a batch or a bucket sorts at once, about.
-_BATCH_BYTES = 4_000_000
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n + 1, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+_BATCH_BYTES = 3_000_000
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -46,18 +39,30 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(np.uint64).ravel()
 
 
-def _string_hashes(eights: np.ndarray, at: np.ndarray, length: int, base: int) -> np.ndarray:
-    """Polynomial hashes of the strings that start at ``at``: a difference of two prefix hashes.
+def _string_hashes(eights: np.ndarray, at: np.ndarray, steps: list[int], base: int) -> np.ndarray:
+    """Polynomial hashes of the strings that start at ``at``, with eight bytes as one digit."""
+    found = np.zeros(len(at), np.uint64)
+    for step in steps:
+        found *= np.uint64(base)
+        found += eights[at + step]
+    return _scramble(found)
+
 
-    Position i weighs base^i; dividing by the start's weight (the inverse of an
-    odd base exists modulo 2^64) makes equal strings equal wherever they are.
+def _ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal hashes together, and where each group starts in it.
+
+    The position replaces the hash's lowest bits, which makes plain sorting do;
+    the bytes are compared later anyway.
     """
-    n = len(eights)
-    weighted = _scramble(eights & np.uint64(0xFFFFFFFF)) * _powers(base, n - 1)
-    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted, dtype=np.uint64)])
-    inverse = _powers(pow(base, -1, 1 << 64), n - 1)
-    # Values of four bytes each, so the last one starts four bytes before the string's end.
-    return _scramble((prefix[at + length - 3] - prefix[at]) * inverse[at])
+    bits = np.uint64(max(len(hashes) - 1, 1).bit_length())
+    if bits > 22:
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+    else:
+        ranked = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+        order = (ranked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        ranked >>= bits
+    return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
 
 
 def repeated_strings(data: np.ndarray, at: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -68,18 +73,18 @@ def repeated_strings(data: np.ndarray, at: np.ndarray, owner: np.ndarray, length
     steps = [*range(0, length - 8, 8), length - 8]
     base = 0x9E3779B97F4A7C15
     while True:
-        hashes = _string_hashes(eights, at, length, base)
-        order = np.argsort(hashes, kind="stable")
-        ranked = hashes[order]
-        starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        group = np.repeat(np.arange(len(starts)), np.diff(np.concatenate([starts, [len(order)]])))
-        owners = owner[order]
-        least = np.minimum.reduceat(owners, starts)[group]
-        one, other = at[order], at[order[starts]][group]
-        twins = np.flatnonzero(one != other)
-        if all(np.array_equal(eights[one[twins] + s], eights[other[twins] + s]) for s in steps):
+        order, starts = _ranked(_string_hashes(eights, at, steps, base))
+        sizes = np.diff(np.concatenate([starts, [len(order)]]))
+        # Only strings that are not alone need a closer look.
+        many = np.flatnonzero(sizes > 1)
+        members = order[_spans(starts[many], sizes[many])]
+        leaders = np.repeat(order[starts[many]], sizes[many])
+        if all(np.array_equal(eights[at[members] + s], eights[at[leaders] + s]) for s in steps):
             found = np.zeros(len(at), bool)
-            found[order] = owners > least
+            if len(members):
+                edges = np.cumsum(sizes[many]) - sizes[many]
+                owners = owner[members]
+                found[members] = owners > np.repeat(np.minimum.reduceat(owners, edges), sizes[many])
             return found
         base += 2  # two different strings had one hash
 
@@ -161,7 +166,7 @@ def _search_batch(ids: list[int], texts: list[bytes], length: int, buckets: int)
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where strings start that a smaller document also holds: ``doc_id``, ``start``, ``n`` starts in a row."""
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -208,13 +213,14 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     columns are ignored.
     """
     found = repeated_passages(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).join(found, "doc_id", "left")
+    rows = packed_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")))
+    rows = rows.join(found, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["found"].to_pylist()):
-                data = np.frombuffer(text.encode(), np.uint8)
+            for size, packed, spans in zip(*(batch[c].to_pylist() for c in ("size", "packed", "found"))):
+                data = np.frombuffer(unpacked_text(size, packed), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int64)
                 if spans:
                     np.add.at(depth, [s["start"] for s in spans], 1)
@@ -225,7 +231,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.select("doc_id", "text", "found").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.select("doc_id", "size", "packed", "found").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
