@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +49,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed_texts(rows: DataFrame) -> DataFrame:
+    """Texts compressed for a shuffle: ``text`` becomes ``size`` (in bytes) and ``packed``; other columns stay."""
+    others = [c for c in rows.columns if c != "text"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
+        for batch in batches:
+            texts = [t.encode() for t in batch["text"].to_pylist()]
+            packed = pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())
+            sizes = pa.array([len(t) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), sizes, packed], [*others, "size", "packed"])
+
+    kinds = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in others)
+    return rows.mapInArrow(pack, f"{kinds}size long, packed binary")
+
+
+def unpacked_text(size: int, packed: bytes) -> bytes:
+    """The UTF-8 bytes of a text from ``packed_texts``."""
+    return pa.Codec("zstd").decompress(packed, size, asbytes=True) if size else b""

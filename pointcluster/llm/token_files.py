@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -56,7 +57,7 @@ class WordTokenizer:
             self.known.clear()
         fresh = list(set(parts).difference(self.known))
         for part, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, np.uint32).tobytes()
+            self.known[part] = array("I", found.ids).tobytes()
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 
 
