@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pointcluster.llm.common import stored, text_of
 from pointcluster.llm.components import components
@@ -101,7 +102,7 @@ def _step(x: Column) -> Column:
     return -F.log(1 - x * (BASE - 1) / BASE) / float(np.log(BASE))
 
 
-@F.pandas_udf("struct<more int, less int>")
+@F.pandas_udf(StructType([StructField("more", IntegerType()), StructField("less", IntegerType())]))
 def _compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     left = np.frombuffer(b"".join(a), np.uint8).reshape(-1, REGISTERS)
     right = np.frombuffer(b"".join(b), np.uint8).reshape(-1, REGISTERS)
