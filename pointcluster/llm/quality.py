@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointcluster.llm.common import BLANKS, text_of, words_of
+from pointcluster.llm.common import BLANKS, stored, text_of, words_of
 
 #: Buckets of the two multinomials: the size of the model, whatever the corpus.
 BUCKETS = 1 << 16
@@ -151,7 +151,9 @@ def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, all columns as they are."""
-    kept = score_quality(docs, trusted_documents(labels)).where("kept").select("doc_id")
+    # Written first: a filter pushed into the counts would work them out again for every use.
+    verdicts = stored(score_quality(docs, trusted_documents(labels)).select("doc_id", "kept"), "verdicts")
+    kept = verdicts.where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

@@ -28,8 +28,8 @@ def test_quality_agrees_with_labels(spark, data_root):
     """The ratio is learned from labelled good documents and has to find the labelled bad ones."""
     tables = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    judged = quality.quality_rules_job(spark, tables).where("NOT base_failed").join(labels, "doc_id")
-    right = judged.selectExpr("avg(cast(kept = (quality = 1) AS int)) AS share").first().share
+    judged = quality.quality_rules_job(spark, tables).join(labels, "doc_id")
+    right = judged.selectExpr("avg(CASE WHEN NOT base_failed THEN cast(kept = (quality = 1) AS int) END) AS share").first().share
     assert right > 0.98
 
 
