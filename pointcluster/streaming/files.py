@@ -24,20 +24,26 @@ def stage_csv_lines(stream: DataFrame, out: str, checkpoint: str, trigger: dict
 
 
 def parse_tuple_files(
-    stream: DataFrame, clean: str, quarantine: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
+    stream: DataFrame, clean: str, quarantine: str, failed_files: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Parse staged files that arrive whole; files holding a bad line go to ``quarantine`` whole.
 
     Each micro-batch holds whole files, so failing files are found within the
-    batch; outputs are folders keyed by batch id.
+    batch; outputs are folders keyed by batch id. ``quarantine`` gets every
+    line of a failing file with its status, ``failed_files`` one row per such
+    file with its first bad line.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         judged = classify_tuple_lines(batch).persist()
         try:
             good, failed = split_failed_files(judged)
+            held = judged.join(failed.select("file_name"), "file_name", "left_semi")
             good.select("file_name", "line_no", "x", "y").write.mode("overwrite").parquet(f"{clean}/batch_id={batch_id}")
-            failed.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            held.select("file_name", "line_no", "line", "status").write.mode("overwrite").parquet(
+                f"{quarantine}/batch_id={batch_id}"
+            )
+            failed.write.mode("overwrite").parquet(f"{failed_files}/batch_id={batch_id}")
         finally:
             judged.unpersist()
 
