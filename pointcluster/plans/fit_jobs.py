@@ -37,7 +37,7 @@ from pointcluster.plans.kmeans_sql import (
     sample_start_sql,
     sets_points_sql,
 )
-from pointcluster.plans.models import upsert_models
+from pointcluster.plans.models import published_models, upsert_models
 from pointcluster.session import run_dir
 from pointcluster.sources.tables import table, usable
 
@@ -199,18 +199,16 @@ def kmeans_fit_from_initial_job(spark: SparkSession, tables_dir: str) -> DataFra
 def refresh_saved_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit every saved set and upsert it into a copy of the saved-set table.
 
-    The copy is a table partitioned by set_name in a fresh run folder; each
-    refitted set replaces its partition wholly.
+    The copy is a versioned table in a fresh run folder; the refitted sets
+    appear all at once, each in place of its earlier centroids.
     """
     path = f"{run_dir(spark, 'saved-models')}/centroid_sets"
     saved = table(spark, tables_dir, "centroid_sets").select(
         "set_name", F.col("cluster_id").cast("int").alias("cluster_id"), "cx", "cy", F.lit(None).cast("bigint").alias("n")
     )
-    saved.write.mode("overwrite").partitionBy("set_name").parquet(path)
+    upsert_models(spark, path, saved)
     upsert_models(spark, path, _set_fits(spark, tables_dir, ROUNDS))
-    return spark.read.schema("cluster_id int, cx double, cy double, n bigint, set_name string").parquet(path).select(
-        "set_name", "cluster_id", "cx", "cy", "n"
-    )
+    return published_models(spark, path).select("set_name", "cluster_id", "cx", "cy", "n")
 
 
 def kmeans_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -247,16 +247,24 @@ def test_report_from_a_text_path(spark, scratch):
 
 
 def test_upsert_replaces_refitted_sets_wholly_and_keeps_the_rest(spark, scratch):
-    from pointcluster.plans.models import upsert_models
+    from pointcluster.plans.models import published_models, upsert_models, write_version
+
+    def published():
+        sets = published_models(spark, path).select("set_name", "cluster_id", "cx", "cy", "n")
+        return sorted((tuple(r) for r in sets.collect()), key=lambda r: r[:2])
 
     path = f"{scratch}/models"
     schema = "set_name string, cluster_id int, cx double, cy double, n long"
     # Two made-up saved sets.
     saved = [("a", 0, 0.0, 0.0, None), ("a", 1, 5.0, 5.0, None), ("a", 2, 9.0, 9.0, None), ("b", 0, 1.0, 1.0, None)]
-    spark.createDataFrame(saved, schema).write.partitionBy("set_name").parquet(path)
-    upsert_models(spark, path, spark.createDataFrame([("a", 0, 2.0, 2.0, 7)], schema))
-    rows = sorted(tuple(r) for r in spark.read.parquet(path).select("set_name", "cluster_id", "cx", "cy", "n").collect())
-    assert rows == [("a", 0, 2.0, 2.0, 7), ("b", 0, 1.0, 1.0, None)]
+    refitted = spark.createDataFrame([("a", 0, 2.0, 2.0, 7)], schema)
+    upsert_models(spark, path, spark.createDataFrame(saved, schema))
+    assert published() == saved
+    # A refit that stops before it is published changes nothing for readers.
+    write_version(refitted, path)
+    assert published() == saved
+    upsert_models(spark, path, refitted)
+    assert published() == [("a", 0, 2.0, 2.0, 7), ("b", 0, 1.0, 1.0, None)]
 
 
 def test_assign_per_group_uses_each_groups_own_centroids(spark):
