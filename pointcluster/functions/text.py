@@ -11,6 +11,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -67,16 +69,25 @@ def _java_text(v: float) -> str:
     return f"{sign}{digits[0]}.{frac}E{exp10}"
 
 
-def java_texts(values: np.ndarray) -> list[str]:
-    """Format an array of doubles with :func:`_java_text`."""
-    return [_java_text(float(v)) for v in values]
+def java_texts(values: np.ndarray) -> pa.Array:
+    """Format doubles as :func:`_java_text` does.
+
+    Arrow's own cast gives the same digits in plain notation, but for the
+    ``.0`` of whole numbers; only values outside that range are formatted one by one.
+    """
+    texts = pa.array(values).cast(pa.string())
+    texts = pc.if_else(pa.array(values == np.trunc(values)), pc.binary_join_element_wise(texts, "0", "."), texts)
+    size = np.abs(values)
+    others = ~((size == 0) | ((size >= 1e-3) & (size < 1e7)))
+    if others.any():
+        texts = pc.replace_with_mask(texts, others, pa.array([_java_text(float(v)) for v in values[others]], pa.string()))
+    return texts
 
 
 @pandas_udf(StringType())
 def _tuple_text_udf(x: pd.Series, y: pd.Series) -> pd.Series:
-    xs = java_texts(x.to_numpy(dtype="float64"))
-    ys = java_texts(y.to_numpy(dtype="float64"))
-    return pd.Series([f"({a},{b})" for a, b in zip(xs, ys)], dtype=object)
+    both = pc.binary_join_element_wise(java_texts(x.to_numpy("float64")), java_texts(y.to_numpy("float64")), ",")
+    return pc.binary_join_element_wise("(", both, ")", "").to_pandas()
 
 
 def tuple_text(x: Column, y: Column) -> Column:

@@ -6,11 +6,12 @@ import math
 import random
 import struct
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pointcluster.functions.text import _java_text
+from pointcluster.functions.text import _java_text, java_texts
 from pointcluster.sources.csv_lines import classify_csv_lines, points_from_csv_lines
 from pointcluster.sources.sinks import write_points_text
 from pointcluster.sources.tuples import classify_tuple_lines, parse_point_tuples, read_points_text
@@ -262,3 +263,15 @@ def test_near_miss_tokens_are_not_numbers(spark, token):
 
     df = spark.createDataFrame([(token,)], "t string")
     assert df.select(java_double(F.col("t")).alias("v")).collect()[0].v is None
+
+
+def test_batches_of_numbers_print_like_single_ones():
+    rng = np.random.default_rng(7)
+    values = np.concatenate([
+        rng.uniform(-1000, 1000, 2000),
+        np.round(rng.uniform(-1000, 1000, 2000), 2),
+        rng.integers(-10**8, 10**8, 500).astype(float),
+        10.0 ** rng.uniform(-320, 308, 500),
+        [0.0, -0.0, 1e-3, 9.999e-4, 1e7, 9999999.0, 9999999.999, np.nan, np.inf, -np.inf, 5e-324],
+    ])
+    assert java_texts(values).to_pylist() == [_java_text(float(v)) for v in values]
