@@ -29,8 +29,9 @@ from pointcluster.functions.numbers import is_finite
 
 # A single model with up to this many centroids is assigned by a JVM
 # expression; larger models, and several models in one pass, use the NumPy
-# kernel, whose cost barely grows with the number of centroids.
-EXPRESSION_MAX_CENTROIDS = 16
+# kernel. The expression grows with the square of the number of centroids, the
+# kernel's cost barely grows at all.
+EXPRESSION_MAX_CENTROIDS = 4
 
 # Rows of a batch handled at once by the NumPy kernel, bounding its memory to
 # about CHUNK_ROWS * k * 8 bytes per temporary.
