@@ -68,6 +68,7 @@ class PieceModel:
         for piece, i in self.ids.items():
             self.matcher.add_word(piece, (len(piece), i))
         self.matcher.make_automaton()
+        self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.fits = lru_cache(200_000)(self._fits)
         self.counts: dict[str, int] = {}
 
@@ -120,6 +121,17 @@ class PieceModel:
                 back[end] = end - ends[end][totals.index(best[end])][0]
         return back
 
+    def parts(self, word: str) -> list[str]:
+        """Cut a word between neighbours that no piece holds side by side.
+
+        No piece reaches over such a cut, so each part is segmented by itself.
+        Texts have far fewer distinct parts than words: punctuation comes off.
+        """
+        if not self.bytes:  # a run of unknown characters is one piece, so it stays whole
+            return [word]
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+
     def split(self, word: str) -> list[str]:
         """The word's pieces; a character that no piece matches stands alone.
 
@@ -152,7 +164,11 @@ class PieceModel:
         if len(self.counts) > 1_000_000:
             self.counts.clear()
         for word in set(words).difference(self.counts):
-            self.counts[word] = len(self.spelled(self.split(word)))
+            parts = self.parts(word)
+            for part in parts:
+                if part not in self.counts:
+                    self.counts[part] = len(self.spelled(self.split(part)))
+            self.counts[word] = sum(map(self.counts.__getitem__, parts))
         return sum(map(self.counts.__getitem__, words))
 
 
