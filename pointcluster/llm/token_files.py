@@ -35,6 +35,8 @@ _STRETCH = 1 << 21
 _BLANK = r"[^\S\x1c-\x1f]"
 _SOLID = r"[\S\x1c-\x1f]"
 _PARTS = re.compile(rf" ?{_SOLID}+|{_BLANK}+(?!{_SOLID})|{_BLANK}")
+# Latin letters that end at punctuation, where the tokenizer's pattern always ends a part too.
+_LETTERS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~].*)", re.DOTALL)
 
 _BLOCKS = (
     "first_id long, doc_ids array<long>, starts array<long>, symbols binary, frequencies binary, "
@@ -55,9 +57,14 @@ class WordTokenizer:
         parts = _PARTS.findall(text)
         if len(self.known) > 1_000_000:
             self.known.clear()
-        fresh = list(set(parts).difference(self.known))
-        for part, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+        fresh = set(parts).difference(self.known)
+        # Without its punctuation, a word is often known already.
+        split = {part: found.groups() for part in fresh if (found := _LETTERS.fullmatch(part))}
+        single = list(fresh.difference(split).union(*split.values()).difference(self.known))
+        for part, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self.known[part] = array("I", found.ids).tobytes()
+        for part, (letters, rest) in split.items():
+            self.known[part] = self.known[letters] + self.known[rest]
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 
 
