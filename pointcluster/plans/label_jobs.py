@@ -160,12 +160,10 @@ def label_holdout_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.when(F.col("is_test"), 1)).alias("test"),
         F.count(F.when(F.col("is_test") & (F.col("label") == F.col("learned")), 1)).alias("correct"),
     )
-    per_cluster = per_cluster.persist()
+    # Spark reuses the shuffle of the counts per cluster for the total.
     overall = per_cluster.agg(
         F.lit(None).cast("int").alias("cluster_id"),
-        F.sum("train").alias("train"),
-        F.sum("test").alias("test"),
-        F.sum("correct").alias("correct"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("train", "test", "correct")),
     )
     rows = per_cluster.where(F.col("test") > 0).unionByName(overall)
     accuracy = F.when(F.col("test") > 0, F.col("correct") / F.col("test"))
