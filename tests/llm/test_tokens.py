@@ -8,6 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from pointcluster.llm import pieces, token_files
+from pointcluster.llm.piece_model import load_model
 from pointcluster.llm.rans import decode_block, encode_block, frequency_table
 from pointcluster.llm.token_counts import count_tokens
 
@@ -43,3 +44,14 @@ def test_rans_round_trip(n):
     ids = np.random.default_rng(n).zipf(1.3, n).clip(0, 50_000).astype(np.uint32)
     table = frequency_table(ids)
     assert np.array_equal(decode_block(n, *encode_block(ids, *table), *table), ids)
+
+
+@pytest.mark.parametrize("text", ["end. End, (end) it's end's.'s x!?", " a1.b é.è× é. \n\tTab;  two ", "a_b--c @#*** http://x.y/z?q=1", "日本.語 <|endoftext|>."])
+def test_punctuation(text):
+    """Words are encoded apart from their punctuation, with the same ids as the whole text."""
+    path = os.path.join(FOLDER, token_files.TOKENIZER)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    assert token_files.load_tokenizer(path).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    model = load_model(os.path.join(FOLDER, pieces.MODEL))
+    assert model.count(text) == len(model.library.encode(text))
