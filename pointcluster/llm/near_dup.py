@@ -12,6 +12,10 @@ compared in full. In a larger one every document is compared with the most
 central document, then the group is split by further registers, and so on until
 the parts are small; a group of thousands costs a few comparisons for each
 document instead of every pair.
+
+Texts from one template can be too far from the most central document and still
+have partners among themselves. So where a large group is not linked into one,
+its documents are also joined on the shingles they share, rare ones first.
 """
 
 from __future__ import annotations
@@ -117,8 +121,12 @@ def _log_likelihood(similarity: float) -> Column:
     return F.col("c.more") * F.log(more) + F.col("c.less") * F.log(less) + same * F.log(F.greatest(1 - more - less, F.lit(1e-9)))
 
 
-def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a band or its extension, without those that can't be similar by size."""
+def _candidates(sketches: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` that share a band or its extension, without those that can't be similar by size.
+
+    Also returns ``key`` and ``id`` of the bands' large groups, which are not compared in full.
+    """
+    large: DataFrame | None = None
     live = sketches.select("id", "n", "regs", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
     pairs: list[DataFrame] = []
     for length in _LENGTHS:
@@ -132,6 +140,7 @@ def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
             few.select("key", F.col("id").alias("b"), F.col("n").alias("nb")), "key"
         )
         many = rows.where(F.col("size") > SMALL_GROUP)
+        large = many.select("key", "id") if large is None else large
         ranked = many.groupBy("id", "n").agg(F.sum("size").alias("rank"), F.collect_list(F.struct("key", "band")).alias("at"))
         members = ranked.select("id", "n", "rank", F.explode("at.key").alias("key"))
         hubs = members.groupBy("key").agg(F.max(F.struct("rank", (-F.col("id")).alias("minus"), "n")).alias("hub"))
@@ -144,7 +153,81 @@ def _candidates(sketches: DataFrame, similarity: float) -> DataFrame:
         if many.isEmpty():
             break
         live = ranked.join(sketches.select("id", "regs"), "id").select("id", "n", "regs", F.explode("at.band").alias("band"))
-    return reduce(DataFrame.unionByName, pairs).distinct()
+    return reduce(DataFrame.unionByName, pairs).distinct(), large
+
+
+def _divided(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the documents in large groups that the links found so far leave in several components."""
+    named = large.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    several = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(named.join(several.select("key"), "key", "left_semi").select("id", "component").distinct(), "divided")
+
+
+def _pairs_by_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that join all similar documents of different components, from their full sets.
+
+    ``sets`` has ``id``, ``n``, ``component`` and the ``hashes``. Similar sets
+    share one of their rarest shingles, whatever else they hold. The documents
+    with one such shingle are compared in full if they are few. Otherwise all
+    are compared with the smallest: two similar ones are both similar to it, or
+    they share a shingle that it lacks, by which they are grouped anew. Once
+    that no longer halves the documents left, these are compared in full too.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                found = [np.frombuffer(h, np.int64) for h in part["hashes"].to_pylist()]
+                at = np.repeat(np.arange(len(found)), [len(h) for h in found])
+                columns = [part[c].take(pa.array(at)) for c in ("id", "n", "component")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(found))], ["id", "n", "component", "shingle"])
+
+    each = sets.mapInArrow(explode, "id long, n long, component long, shingle long")
+    counts = each.groupBy("shingle").agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+    useful = each.join(counts.where("low < high").select("shingle", "held"), "shingle")
+    ranked = useful.groupBy("id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("useful"))
+    ranked = stored(ranked, "ranked-shingles")
+    # Shingles that no other component has count as the rarest.
+    least = F.ceil(F.col("n") * percent / 100 - 1e-6)
+    first = F.slice("useful", 1, F.greatest(F.size("useful") - least + 1, F.lit(0)).cast("int"))
+    rows = ranked.select("id", "n", "component", F.explode(first["shingle"]).alias("key"))
+    # All that a pair shares is held by many, unless a small group has found the pair.
+    common = ranked.select("id", F.filter("useful", lambda s: s["held"] > SMALL_GROUP)["shingle"].alias("common"))
+
+    pairs: list[DataFrame] = []
+    before = float("inf")
+    while True:
+        smallest = F.min(F.struct("n", "id", "component")).alias("hub")
+        groups = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), smallest)
+        rows = stored(rows.join(groups.where("low < high").drop("low", "high"), "key"), "shingle-groups")
+        few = rows.where(F.col("size") <= SMALL_GROUP)
+        found = few.select("key", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca")).join(
+            few.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb")), "key"
+        )
+        many = stored(rows.where(F.col("size") > SMALL_GROUP).select("id", "n", "component", "hub").distinct(), "hubs")
+        left = many.count()
+        stuck = 2 * left > before
+        before = left
+        stars = many.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("hub.id").alias("b"), F.col("hub.n").alias("nb"), F.col("hub.component").alias("cb"))
+        found = found.drop("key").where("a < b").unionByName(stars)
+        if stuck:
+            one = many.select(F.col("hub.id").alias("h"), F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+            other = many.select(F.col("hub.id").alias("h"), F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+            found = found.unionByName(one.join(other, "h").drop("h").where("a < b"))
+        fits = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+        found = found.where(fits & (F.col("ca") != F.col("cb")))
+        pairs.append(stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs"))
+        if stuck or not left:
+            return reduce(DataFrame.unionByName, pairs).distinct()
+        hubs = common.select(F.col("id").alias("h"), F.col("common").alias("held_by_hub"))
+        both = many.select("id", "n", "component", F.col("hub.id").alias("h")).join(common, "id").join(hubs, "h")
+        both = both.withColumn("rest", F.array_except("common", "held_by_hub"))
+        # So many of the shared shingles have to lie outside the smallest document.
+        outside = F.greatest(least - (F.size("common") - F.size("rest")), F.lit(1))
+        rest = F.slice("rest", 1, F.greatest(F.size("rest") - outside + 1, F.lit(0)).cast("int"))
+        rows = both.select("id", "n", "component", "h", F.explode(rest).alias("s"))
+        rows = stored(rows.select("id", "n", "component", F.xxhash64("h", "s").alias("key")), "shingle-keys")
 
 
 def _shared(sets: DataFrame) -> DataFrame:
@@ -158,6 +241,36 @@ def _shared(sets: DataFrame) -> DataFrame:
     return sets.withColumn("shared", count("sa", "sb"))
 
 
+def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``id`` and the sorted ``hashes`` of the wanted documents."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, int] = {}
+        for batch in batches:
+            sets = [shingle_hashes(t, words, seen).tobytes() for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "hashes"])
+
+    # Merged at any size: the list of wanted documents grows with the corpus.
+    return stored(texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(hashes, "id long, hashes binary"), "sets")
+
+
+def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar: ruled out by their registers or confirmed on the full sets."""
+    similarity = percent / 100
+    a = sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("regs").alias("ra"))
+    b = sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("regs").alias("rb"))
+    judged = pairs.join(a, "a").join(b, "b").select("a", "b", "na", "nb", _compare("ra", "rb").alias("c"))
+    # The likelihood has one peak, so it rises at this similarity if and only if the likeliest one lies above.
+    likely = _log_likelihood(similarity - _SLACK + 0.001) >= _log_likelihood(similarity - _SLACK)
+    pairs = stored(judged.where(likely).select("a", "b", "na", "nb"), "likely-pairs")
+
+    sets = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("sa")), "a")
+    both = both.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("sb")), "b")
+    near = 100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))
+    return stored(_shared(both).where(near).select("a", "b"), "near-pairs")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` percent.
 
@@ -177,27 +290,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = filled.groupBy("digest").agg(F.min(F.struct("id", "n", "regs")).alias("first"))
     sketches = stored(classes.select("first.*"), "classes")
 
-    pairs = _candidates(sketches, similarity)
-    a = sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("regs").alias("ra"))
-    b = sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("regs").alias("rb"))
-    judged = pairs.join(a, "a").join(b, "b").select("a", "b", "na", "nb", _compare("ra", "rb").alias("c"))
-    # The likelihood has one peak, so it rises at this similarity if and only if the likeliest one lies above.
-    likely = _log_likelihood(similarity - _SLACK + 0.001) >= _log_likelihood(similarity - _SLACK)
-    pairs = stored(judged.where(likely).select("a", "b", "na", "nb"), "likely-pairs")
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
-        for batch in batches:
-            sets = [shingle_hashes(t, words, seen).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "hashes"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Merged at any size: the list of wanted documents grows with the corpus.
-    sets = stored(texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(hashes, "id long, hashes binary"), "sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("sa")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("sb")), "b")
-    near = 100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))
-    groups = components(_shared(both).where(near).select("a", "b"))
+    pairs, large = _candidates(sketches, similarity)
+    links = _links(pairs, sketches, texts, words, percent)
+    groups = components(links)
+    divided = _divided(large, groups)
+    if not divided.isEmpty():
+        sets = _sets(texts, divided.select("id"), words).join(divided, "id").join(sketches.select("id", "n"), "id")
+        more = _links(_pairs_by_shingles(sets, percent), sketches, texts, words, percent)
+        if not more.isEmpty():
+            groups = components(links.unionByName(more))
 
     first = classes.select(F.col("digest").alias("d"), F.col("first.id").alias("node")).join(groups, "node", "left")
     first = first.select("d", F.coalesce("component", "node").alias("component"), F.xxhash64("d").alias("k"))

@@ -59,6 +59,32 @@ def test_a_large_group_of_near_duplicates(spark):
     assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == _linked(texts, 4, 80)
 
 
+def test_pairs_within_a_template(spark):
+    """Texts of one template are 77% alike, too few to link; every second has a partner that it shares 80% with."""
+    template = " ".join(f"t{i}" for i in range(264))
+    texts = {}
+    for i in range(1200):
+        own = [f"p{i // 2}x{j}" if i < 600 and j < 6 else f"o{i}x{j}" for j in range(39)]
+        texts[i] = f"{template} {' '.join(own)}"
+    assert [v[1] for v in _linked({i: texts[i] for i in (0, 1, 2, 3, 600, 601)}, 4, 80).values()] == [0, 0, 2, 2, 600, 601]
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=4)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 if i < 600 else i for i in texts}
+
+
+def test_templates_within_a_template(spark):
+    """Six variants of a template, each with many texts: what the smallest text lacks is itself held by many."""
+    template = " ".join(f"t{i}" for i in range(200))
+    texts = {}
+    for i in range(240):
+        variant = " ".join(f"v{i % 6}x{j}" for j in range(30))
+        own = " ".join(f"p{i // 12 if i % 12 in (0, 6) else -i}x{j}" if j < 25 else f"o{i}x{j}" for j in range(45 + i % 5))
+        texts[i] = f"{template} {variant} {own}"
+    want = _linked(texts, 4, 80)
+    assert any(not kept for _, _, kept in want.values())
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=4)
+    assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == want
+
+
 def test_shared_lines(odd_docs, texts):
     got = {r.doc_id: r for r in drop_shared_lines(odd_docs).collect()}
     for i, text in texts.items():
