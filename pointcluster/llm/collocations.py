@@ -3,19 +3,25 @@
 A sample of the documents proposes phrases that may be frequent. One pass over
 all documents then counts, exactly, every phrase whose parts were all proposed:
 the proposals themselves and their negative border, the shortest phrases beyond
-them. If a phrase of the border turns out frequent, longer phrases around it may
-have been overlooked, so it joins the proposals and a further pass counts what
-that adds, until no such phrase is left. The sample decides how many passes are
-needed, never the result.
+them. If phrases of the border turn out frequent, longer phrases around them may
+have been overlooked. They join the proposals, and a further pass counts every
+phrase around them whose other parts were proposed or are counted in this pass
+too. So that pass finds all that was left, whatever the sample held.
 
 The proposals travel as a bitmap of fixed size. Phrases that share a bit with a
 proposal are counted for nothing, but none is missed.
+
+Words are numbers: polynomial hashes of their bytes, all worked out at once from
+running totals over the text. That no number stands for two words is checked; if
+one does, other numbers are taken.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,90 +39,135 @@ NO_LANGUAGE = "und"
 _BITS = 26
 #: The sample holds a phrase at the threshold about so many times, and proposes what it holds at least so often.
 _EXPECTED, _PROPOSED = 12, 2
-_SLICE = 1 << 22
+_BLOCK = 1 << 20
 _STRETCH = 1 << 20
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX = 0x9E3779B97F4A7C15
 #: A-Z in lower case, a tab as a space, and a byte that no text holds for what ends a piece.
-_PLAIN = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
-
-
-def word_id(word: bytes, seed: int) -> int:
-    """A number that stands for a word."""
-    return xxhash.xxh3_64_intdigest(word, seed)
-
-
-class _Reader:
-    """Turns texts into stretches of word ids, with 0 between pieces."""
-
-    def __init__(self, identify: Callable[[bytes, int], int], seed: int) -> None:
-        self.identify, self.seed = identify, seed
-        self.ids: dict[bytes, int] = {b"\xff": 0}
-        self.words: dict[int, bytes] = {}
-        self.clashes: list[tuple[int, bytes]] = []
-        self.languages: list[str] = []
-
-    def _read(self, text: bytes) -> Iterator[np.ndarray]:
-        text = text.translate(_PLAIN).replace(b"\xff", b" \xff ") + b" \xff "
-        start = 0
-        while start < len(text):
-            stop = text.find(b" ", start + _SLICE) + 1 or len(text)
-            parts = text[start:stop].split()
-            for word in set(parts).difference(self.ids):
-                self.ids[word] = i = self.identify(word, self.seed) or 1
-                if i in self.words:
-                    self.clashes.append((i, word))
-                self.words.setdefault(i, word)
-            yield np.fromiter(map(self.ids.__getitem__, parts), np.uint64, len(parts))
-            start = stop
-
-    def stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Word ids and the number of each one's language.
-
-        Each stretch ends with words that start the next one, so that phrases
-        that begin before them are whole.
-        """
-        numbers: dict[str, int] = {}
-        ids, spoken, held = [], [], 0
-        for batch in batches:
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                number = numbers.setdefault(language, len(numbers))
-                if number == len(self.languages):
-                    self.languages.append(language)
-                for part in self._read(text):
-                    ids.append(part)
-                    spoken.append(np.full(len(part), number, np.int32))
-                    held += len(part)
-                    if held >= _STRETCH:
-                        whole, languages = np.concatenate(ids), np.concatenate(spoken)
-                        yield whole, languages
-                        ids, spoken, held = [whole[1 - LONGEST :]], [languages[1 - LONGEST :]], LONGEST - 1
-                        if len(self.ids) > 1_000_000:
-                            self.words = {i: self.words[i] for i in ids[0].tolist() if i}
-                            self.ids = {b"\xff": 0} | {word: i for i, word in self.words.items()}
-        if ids:
-            ids.append(np.zeros(LONGEST - 1, np.uint64))
-            spoken.append(np.zeros(LONGEST - 1, np.int32))
-            yield np.concatenate(ids), np.concatenate(spoken)
-
-
-def _phrases(ids: np.ndarray, spoken: np.ndarray, languages: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, a hash of the phrase that starts at each word, and whether one does."""
-    seeds = np.array([xxhash.xxh3_64_intdigest(language) for language in languages], np.uint64)
-    mixed, whole = seeds[spoken], np.ones(len(ids), bool)
+_END = 0xFF
+_PLAIN = bytes(_END if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
+
+
+class _Words(NamedTuple):
+    """Words in a row: a number for each, a second one to tell words with equal numbers apart, its piece, language and place."""
+
+    ids: np.ndarray
+    others: np.ndarray
+    pieces: np.ndarray
+    languages: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+@lru_cache(2)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[tuple[bytes, list[int], list[int]]]:
+    """Texts, one after the other, with the end and the language number of each. Long texts are cut between words."""
+    texts: list[bytes] = []
+    languages: list[int] = []
+    held = 0
+    for batch in batches:
+        binary = batch["text"].cast(pa.binary())
+        for language, text in zip(batch["lang"].to_pylist(), binary):
+            text = text.as_py().translate(_PLAIN) + b"\xff"
+            start = 0
+            while start < len(text):
+                stop = len(text) if len(text) - start <= _BLOCK else text.find(b" ", start + _BLOCK) + 1 or len(text)
+                texts.append(text[start:stop])
+                languages.append(numbers.setdefault(language, len(numbers)))
+                held += stop - start
+                start = stop
+                if held >= _BLOCK:
+                    yield b"".join(texts), list(accumulate(map(len, texts))), languages
+                    texts, languages, held = [], [], 0
+    if texts:
+        yield b"".join(texts), list(accumulate(map(len, texts))), languages
+
+
+def _words(text: bytes, ends: list[int], languages: list[int], piece: int, seed: int, bits: int) -> _Words:
+    """The words of a block, whose first piece has the number ``piece``."""
+    data = np.frombuffer(text, np.uint8)
+    ended = data == _END
+    solid = np.zeros(len(data) + 2, np.int8)
+    solid[1:-1] = ~ended & (data != 32)
+    edges = np.diff(solid)
+    starts, stops = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
+    room = 1 << max(len(data), _BLOCK).bit_length()
+    powers, inverse = _powers(_MIX, room), _powers(pow(_MIX, -1, 1 << 64), room)
+    found = []
+    for part in range(2):
+        values = np.random.default_rng([seed, part]).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        totals = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * powers[: len(data)], out=totals[1:])
+        found.append((totals[stops] - totals[starts]) * inverse[starts])
+    ids, others = found
+    spoken = np.repeat(np.array(languages, np.int32), np.diff(np.searchsorted(starts, [0, *ends])))
+    return _Words(ids >> np.uint64(64 - bits), others, piece + np.cumsum(ended)[starts], spoken, starts, stops)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], seed: int, bits: int) -> Iterator[tuple[_Words, bytes, list[str]]]:
+    """All words in long stretches, with the text that they lie in and the names of the languages.
+
+    The last four words of a stretch start the next one, so that phrases that
+    begin before them are whole. After the last stretch come four words that
+    belong to no piece.
+    """
+    numbers: dict[str, int] = {}
+    parts: list[_Words] = []
+    texts: list[bytes] = []
+    piece = held = size = 0
+
+    def joined() -> _Words:
+        return _Words(*map(np.concatenate, zip(*parts)))
+
+    for text, ends, languages in _blocks(batches, numbers):
+        words = _words(text, ends, languages, piece, seed, bits)
+        parts.append(words._replace(starts=words.starts + size, stops=words.stops + size))
+        texts.append(text)
+        piece, held, size = piece + text.count(b"\xff"), held + len(words.ids), size + len(text)
+        if held >= _STRETCH:
+            words, whole = joined(), b"".join(texts)
+            yield words, whole, list(numbers)
+            last = _Words(*(column[1 - LONGEST :] for column in words))
+            texts = [whole[a:b] for a, b in zip(last.starts, last.stops)]
+            stops = np.cumsum([len(text) for text in texts])
+            parts, held, size = [last._replace(starts=stops - last.stops + last.starts, stops=stops)], LONGEST - 1, int(stops[-1])
+    if parts:
+        none = np.zeros(LONGEST - 1, np.int64)
+        parts.append(_Words(none.astype(np.uint64), none.astype(np.uint64), none - 1, none.astype(np.int32), none, none))
+        yield joined(), b"".join(texts), list(numbers)
+
+
+def _mixed(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The hash of a phrase from that of its words but the last; an empty phrase has its language's."""
+    mixed = (before ^ ids) * np.uint64(_MIX)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _language_hashes(names: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(name) for name in names], np.uint64)
+
+
+def _phrases(words: _Words, names: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the hash of the phrase that starts at each word, and whether it lies in one piece."""
+    mixed = _language_hashes(names)[words.languages]
     for length in range(1, LONGEST + 1):
-        n = len(ids) - length + 1
-        mixed = (mixed[:n] ^ ids[length - 1 :]) * _MIX
-        mixed ^= mixed >> np.uint64(32)
-        whole = whole[:n] & (ids[length - 1 :] > 0)
-        yield length, mixed, whole
+        n = len(words.ids) - length + 1
+        mixed = _mixed(mixed[:n], words.ids[length - 1 :])
+        yield length, mixed, (words.pieces[:n] == words.pieces[length - 1 :]) & (words.pieces[:n] >= 0)
 
 
 def _bucket(mixed: np.ndarray) -> np.ndarray:
-    return ((mixed * _MIX) >> np.uint64(64 - _BITS)).astype(np.int32)
+    return ((mixed * np.uint64(_MIX)) >> np.uint64(64 - _BITS)).astype(np.int32)
 
 
-def _has(bitmap: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+def _has(bitmap: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    buckets = _bucket(mixed)
     return (bitmap[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).view(bool)
 
 
@@ -129,116 +180,132 @@ def _bitmap(buckets: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _proposals(docs: DataFrame, identify: Callable[[bytes, int], int], seed: int, min_count: int) -> np.ndarray:
+def _proposals(docs: DataFrame, seed: int, bits: int, min_count: int) -> np.ndarray:
     """The bitmap of phrases that a sample of the documents holds more than once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _Reader(identify, seed)
-        for ids, spoken in reader.stretches(batches):
-            for length, mixed, whole in _phrases(ids, spoken, reader.languages):
+        for words, _, names in _stretches(batches, seed, bits):
+            first = len(words.ids) - LONGEST + 1
+            for length, mixed, whole in _phrases(words, names):
                 if length < LONGEST:
-                    mixed, whole = mixed[: len(ids) - LONGEST + 1], whole[: len(ids) - LONGEST + 1]
-                    buckets, counts = np.unique(_bucket(mixed[whole]), return_counts=True)
+                    buckets, counts = np.unique(_bucket(mixed[:first][whole[:first]]), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(counts.astype(np.int32))], ["bucket", "n"])
 
-    every = max(min_count // _EXPECTED, 1)
+    every = max(int(min_count / _EXPECTED), 1)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("lang", "text")
     return _bitmap(sample.mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= _PROPOSED))
 
 
-def _counts(docs: DataFrame, identify: Callable[[bytes, int], int], seed: int, before: np.ndarray | None, now: np.ndarray) -> DataFrame:
-    """How often each phrase occurs whose parts are all in the bitmap ``now``, but not all in ``before``.
+def _counts(docs: DataFrame, seed: int, bits: int, before: np.ndarray | None, now: np.ndarray) -> DataFrame:
+    """How often each phrase occurs whose parts are all in the bitmap ``now``.
+
+    A ``phrase`` is the sequence of its words' numbers. Single words are counted
+    as well, with the ``word``, and the empty phrase stands for all words.
 
-    A ``phrase`` is the sequence of its words' ids. Without a bitmap
-    ``before``, single words are counted as well, with the ``word``, and the
-    empty phrase stands for all words. ``bucket`` is null for phrases in the
-    bitmap and for the longest ones.
+    With a bitmap ``before``, phrases whose parts are all in that one, single
+    words and the empty phrase are left out: they have been counted. The parts
+    of the others may also be phrases that this pass counts.
     """
     shared = docs.sparkSession.sparkContext.broadcast((before, now))
 
-    def grouped(ids: np.ndarray, spoken: np.ndarray, at: np.ndarray, mixed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def grouped(words: _Words, at: np.ndarray, mixed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One place of each distinct phrase among those at these places, and how many hold it."""
         at = at[np.argsort(mixed[at])]
         new = np.ones(len(at), bool)
-        new[1:] = spoken[at[1:]] != spoken[at[:-1]]
+        new[1:] = words.languages[at[1:]] != words.languages[at[:-1]]
         for i in range(length):
-            new[1:] |= ids[at[1:] + i] != ids[at[:-1] + i]
+            new[1:] |= words.ids[at[1:] + i] != words.ids[at[:-1] + i]
+        if length == 1:
+            new[1:] |= words.others[at[1:]] != words.others[at[:-1]]
         first = np.flatnonzero(new)
         return at[first], np.diff(np.append(first, len(at)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old, new = shared.value
-        reader = _Reader(identify, seed)
+        for words, text, names in _stretches(batches, seed, bits):
+            first = len(words.ids) - LONGEST + 1
 
-        def rows(at: np.ndarray, phrases: np.ndarray, counts: np.ndarray, buckets: pa.Array, words: pa.Array) -> pa.RecordBatch:
-            ends = np.arange(len(at) + 1, dtype=np.int32) * (phrases.shape[1] * 8)
-            binary = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(phrases))])
-            names = pa.array(reader.languages, pa.string()).take(pa.array(spoken[at]))
-            return pa.RecordBatch.from_arrays([names, words, binary, buckets, pa.array(counts)], ["lang", "word", "phrase", "bucket", "n"])
+            def rows(at: np.ndarray, length: int, counts: np.ndarray, spelled: pa.Array | None = None) -> pa.RecordBatch:
+                phrases = words.ids[at[:, None] + np.arange(length)]
+                ends = np.arange(len(at) + 1, dtype=np.int32) * (8 * length)
+                binary = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(phrases))])
+                spelled = pa.nulls(len(at), pa.string()) if spelled is None else spelled
+                language = pa.array(names, pa.string()).take(pa.array(words.languages[at]))
+                return pa.RecordBatch.from_arrays([language, spelled, binary, pa.array(counts)], ["lang", "word", "phrase", "n"])
 
-        for ids, spoken in reader.stretches(batches):
-            starts = len(ids) - LONGEST + 1
             in_old = in_new = np.empty(0, bool)
-            if old is None:
-                said = np.flatnonzero(ids[:starts])
-                _, at, counts = np.unique(spoken[said], return_index=True, return_counts=True)
-                none = pa.nulls(len(at))
-                yield rows(said[at], np.empty((len(at), 0), np.uint64), counts, none.cast(pa.int32()), none.cast(pa.string()))
-            for length, mixed, whole in _phrases(ids, spoken, reader.languages):
-                if length == 1:
-                    wanted = whole if old is None else np.zeros(len(whole), bool)
-                else:
+            for length, mixed, whole in _phrases(words, names):
+                if length > 1:
                     wanted = whole & in_new[:-1] & in_new[1:]
                     if old is not None:
                         wanted &= ~(in_old[:-1] & in_old[1:])
-                at, counts = grouped(ids, spoken, np.flatnonzero(wanted[:starts]), mixed, length)
-                buckets = _bucket(mixed)
-                in_new = _has(new, buckets)
-                in_old = in_new if old is None else _has(old, buckets)
-                missing = pa.array(buckets[at], pa.int32(), mask=in_new[at] if length < LONGEST else np.ones(len(at), bool))
-                words = [reader.words[i] for i in ids[at].tolist()] if length == 1 else [None] * len(at)
-                yield rows(at, ids[at[:, None] + np.arange(length)], counts, missing, pa.array(words, pa.binary()).cast(pa.string()))
-            if old is None and reader.clashes:  # words whose id stands for another one are listed, not counted
-                twice, words = zip(*reader.clashes)
-                reader.clashes = []
-                none = np.zeros(len(twice), np.int64)
-                yield rows(none, np.array(twice, np.uint64)[:, None], none, pa.nulls(len(twice), pa.int32()), pa.array(words, pa.binary()).cast(pa.string()))
-
-    found = docs.select("lang", "text").mapInArrow(count, "lang string, word string, phrase binary, bucket int, n long")
-    return found.groupBy("lang", "word", "phrase", "bucket").agg(F.sum("n").alias("n"))
+                    at, counts = grouped(words, np.flatnonzero(wanted[:first]), mixed, length)
+                    yield rows(at, length, counts)
+                elif old is None:
+                    _, at, counts = np.unique(words.languages[:first], return_index=True, return_counts=True)
+                    yield rows(at, 0, counts)
+                    at, counts = grouped(words, np.arange(first), mixed, 1)
+                    spelled = [text[a:b] for a, b in zip(words.starts[at].tolist(), words.stops[at].tolist())]
+                    yield rows(at, 1, counts, pa.array(spelled, pa.binary()).cast(pa.string()))
+                in_new = _has(new, mixed)
+                if old is not None:
+                    in_old = _has(old, mixed)
+                    in_new = in_new | wanted if length > 1 else in_new
+
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, word string, phrase binary, n long")
+    return found.groupBy("lang", "word", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _missing(phrases: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The buckets of phrases that are not in the bitmap and could be part of a longer one."""
+    shared = phrases.sparkSession.sparkContext.broadcast(bitmap)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = batch["lang"].dictionary_encode()
+            hashes = _language_hashes(named.dictionary.to_pylist())[named.indices.to_numpy()]
+            ids = [np.frombuffer(phrase, np.uint64) for phrase in batch["phrase"].to_pylist()]
+            lengths = np.array([len(i) for i in ids])
+            for length in range(1, LONGEST):
+                at = np.flatnonzero(lengths == length)
+                mixed = reduce(_mixed, np.array([ids[i] for i in at], np.uint64).reshape(-1, length).T, hashes[at])
+                yield pa.RecordBatch.from_arrays([pa.array(_bucket(mixed[~_has(shared.value, mixed)]))], ["bucket"])
+
+    return phrases.select("lang", "phrase").mapInArrow(find, "bucket int")
 
 
 def _length(phrase: str = "phrase") -> Column:
     return (F.octet_length(phrase) / 8).cast("int")
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 100, identify: Callable[[bytes, int], int] = word_id) -> DataFrame:
+def _all_bits(seed: int) -> int:
+    return 64
+
+
+def frequent_phrases(docs: DataFrame, min_count: int = 100, id_bits: Callable[[int], int] = _all_bits) -> DataFrame:
     """Every phrase of up to five words that a language's texts hold at least ``min_count`` times.
 
     ``docs`` has ``doc_id``, ``lang`` and ``text``. Returns ``lang``, ``phrase``
-    (its words' ids, eight bytes each), ``word`` (for single words) and ``n``,
-    its exact count. The empty phrase counts all words of a language.
+    (its words' numbers, eight bytes each), ``word`` (for single words) and
+    ``n``, its exact count. The empty phrase counts all words of a language.
+    ``id_bits`` gives the bits of a word's number at the n-th attempt to have
+    none that stands for two words.
     """
     seed = 0
     while True:
-        before, now = None, _proposals(docs, identify, seed, min_count)
-        passes: list[DataFrame] = []
-        clash = False
-        while not clash:
-            enough = (F.col("n") >= min_count) | (_length() <= 1)
-            found = stored(_counts(docs, identify, seed, before, now).where(enough), "phrases")
-            if before is None:  # the first pass has every word
-                names = found.where("word IS NOT NULL").select("phrase", "word").distinct()
-                clash = not names.groupBy("phrase").count().where("count > 1").isEmpty()
-            passes.append(found)
-            missed = found.where((F.col("n") >= min_count) & F.col("bucket").isNotNull())
-            if clash or missed.isEmpty():
-                break
-            before, now = now, now | _bitmap(missed)
-        if not clash:
-            every = reduce(DataFrame.unionByName, passes).drop("bucket")
-            return every.where((F.col("n") >= min_count) | (F.octet_length("phrase") == 0))
+        proposed = _proposals(docs, seed, id_bits(seed), min_count)
+        # All words are kept, to compare their numbers.
+        found = stored(_counts(docs, seed, id_bits(seed), None, proposed).where((F.col("n") >= min_count) | (_length() <= 1)), "phrases")
+        names = found.where("word IS NOT NULL").select("phrase", "word").distinct()
+        if names.groupBy("phrase").count().where("count > 1").isEmpty():
+            break
         seed += 1
+    found = found.where((F.col("n") >= min_count) | (_length() == 0))
+    missing = _bitmap(_missing(found.where(_length() > 0), proposed))
+    if missing.any():
+        more = _counts(docs, seed, id_bits(seed), proposed, proposed | missing)
+        found = found.unionByName(more.where(F.col("n") >= min_count))
+    return found
 
 
 def collocations(
@@ -246,7 +313,7 @@ def collocations(
     min_count: int = 100,
     contained_percent: int = 100,
     most: int = 2000,
-    identify: Callable[[bytes, int], int] = word_id,
+    id_bits: Callable[[int], int] = _all_bits,
 ) -> DataFrame:
     """The phrases of each language that hold together best.
 
@@ -265,7 +332,7 @@ def collocations(
     corpus: the proposals' bitmap serves some ten million phrases well.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), text_of().alias("text"))
-    found = stored(frequent_phrases(texts, min_count, identify), "frequent-phrases")
+    found = stored(frequent_phrases(texts, min_count, id_bits), "frequent-phrases")
     totals = found.where(F.octet_length("phrase") == 0).select("lang", F.col("n").alias("total"))
     parts = found.where(_length() > 0).select("lang", "phrase", "n")
     longer = found.where(_length() > 1).select("lang", "phrase", F.col("n").alias("a"))

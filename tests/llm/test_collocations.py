@@ -4,8 +4,6 @@ import random
 import re
 from collections import Counter
 
-import xxhash
-
 from pointcluster.llm import collocations as module
 from pointcluster.llm.collocations import collocations
 
@@ -72,21 +70,21 @@ def test_equals_the_plain_version(spark):
 
 
 def test_phrases_the_sample_lacks(spark, monkeypatch):
-    """Each pass of full counting finds phrases one word longer, until none is missing."""
+    """The sample proposes nothing, so a second pass has to find all longer phrases."""
     rows = _rows()
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
-    monkeypatch.setattr(module, "_EXPECTED", 0.001)
+    monkeypatch.setattr(module, "_EXPECTED", 1e-6)
     passes = []
     counted = module._counts
     monkeypatch.setattr(module, "_counts", lambda *args: passes.append(1) or counted(*args))
     assert sorted(tuple(r) for r in collocations(docs, 20).collect()) == sorted(_plain_version(rows, 20))
-    assert len(passes) == 5
+    assert len(passes) == 2
 
 
-def test_clashing_word_ids_are_replaced(spark):
-    def weak(word, seed):  # all words of one length have the same first id
-        return len(word) if seed == 0 else xxhash.xxh3_64_intdigest(word, seed)
+def test_clashing_word_numbers_are_replaced(spark):
+    def few_at_first(seed):
+        return 2 if seed == 0 else 64
 
     rows = [("en", "one two six. ten two six. one two ten")] * 5
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
-    assert sorted(tuple(r) for r in collocations(docs, 5, identify=weak).collect()) == sorted(_plain_version(rows, 5))
+    assert sorted(tuple(r) for r in collocations(docs, 5, id_bits=few_at_first).collect()) == sorted(_plain_version(rows, 5))
