@@ -39,8 +39,8 @@ NO_LANGUAGE = "und"
 _BITS = 26
 #: The sample holds a phrase at the threshold about so many times, and proposes what it holds at least so often.
 _EXPECTED, _PROPOSED = 12, 2
-_BLOCK = 1 << 20
-_STRETCH = 1 << 20
+_BLOCK = 1 << 19
+_STRETCH = 1 << 18
 
 _MIX = 0x9E3779B97F4A7C15
 #: A-Z in lower case, a tab as a space, and a byte that no text holds for what ends a piece.

@@ -27,6 +27,16 @@ def test_pieces_and_counts(odd_docs, texts):
     assert pieces.encode(odd_docs.where("doc_id < 0"), path).count() == 0
 
 
+def test_parts_are_cut_by_their_lattices(spark):
+    """Every part comes back from the joins with its pieces; none is left to be cut elsewhere."""
+    model = load_model(os.path.join(FOLDER, pieces.MODEL))
+    words = ["▁the", "▁onherer", "thble", "▁straßenbahn", "aaaaaaaa", "▁▁▁", "日本", "qzx", "▁internationalization"]
+    parts = spark.createDataFrame([(w, i % 2, [i, i + 9]) for i, w in enumerate(words * 2)], "part string, stretch long, blocks array<long>")
+    found = pieces.cut_parts(parts, pieces.piece_table(spark, model)).collect()
+    assert len(found) == 2 * len(words) and {i for r in found for i in r.blocks} == set(range(27))
+    assert all(pieces.cut_at(r.part, r.cuts) == model.split(r.part) for r in found)
+
+
 def test_token_files(spark, odd_docs, texts, scratch):
     path = os.path.join(FOLDER, token_files.TOKENIZER)
     token_files.write_token_files(odd_docs, path, f"{scratch}/files")
