@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pointcluster.functions.geometry import CentroidSet
 from pointcluster.operators.assign import collect_models
 from pointcluster.plans.kmeans import Fit, fit
+from pointcluster.session import run_dir
 from pointcluster.sources.tables import centroid_sets, readings, table
 
 SEED = 42
@@ -26,6 +27,13 @@ def cache(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write what several later steps read to a fresh run folder, and read it back."""
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved_models(spark: SparkSession, tables_dir: str) -> tuple[list[str], list[CentroidSet]]:
     """All saved centroid sets, by set_name, after checking the table's size."""
     keys, models = collect_models(centroid_sets(table(spark, tables_dir, "centroid_sets")), ["set_name"])
