@@ -43,6 +43,8 @@ OFFSET = 40
 SMALL_GROUP = 16
 #: Registers that the members of a group share, at each splitting of large groups.
 _LENGTHS = (BAND, 8, 14, 26, 50, 98, REGISTERS)
+#: Sizes of one class differ by this factor at most.
+_CLASS = 1.05
 #: Pairs with a lower likeliest similarity are not verified; five standard errors under 0.8.
 _SLACK = 0.16
 
@@ -163,12 +165,34 @@ def _divided(large: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(named.join(several.select("key"), "key", "left_semi").select("id", "component").distinct(), "divided")
 
 
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) / float(np.log(_CLASS)) + 1e-9).cast("int")
+
+
+def _partner_classes(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each class of sizes that a similar set can have: ``pair`` of classes and ``least``.
+
+    ``least`` is how many shingles a set shares with any similar one of that
+    class: the smaller the other, the fewer.
+    """
+    lowest, highest = F.ceil(F.col("n") * percent / 100 - 1e-6), F.floor(F.col("n") * 100 / percent + 1e-6)
+    classes = F.explode(F.sequence(_size_class(lowest), _size_class(highest)))
+    rows = sets.withColumn("own", _size_class(F.col("n"))).withColumn("other", classes)
+    smallest = F.greatest(lowest.cast("double"), F.pow(F.lit(_CLASS), F.col("other")) - 1e-6)
+    least = F.ceil(percent / (100 + percent) * (F.col("n") + smallest) - 1e-6)
+    return rows.select(sets.columns + ["own", F.struct(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("pair"), least.alias("least")])
+
+
 def _pairs_by_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that join all similar documents of different components, from their full sets.
 
-    ``sets`` has ``id``, ``n``, ``component`` and the ``hashes``. Similar sets
-    share one of their rarest shingles, whatever else they hold. The documents
-    with one such shingle are compared in full if they are few. Otherwise all
+    ``sets`` has ``id``, ``n``, ``component`` and the ``hashes``. Two similar
+    sets have so much in common that they share one of their rarest shingles,
+    about a ninth of each if they are equally large, and rarer ones than a
+    whole template has. How many of them count depends on both sizes, so sets
+    are grouped by a shingle and the pair of their size classes.
+
+    The documents of a small group are compared in full. In a larger one all
     are compared with the smallest: two similar ones are both similar to it, or
     they share a shingle that it lacks, by which they are grouped anew. Once
     that no longer halves the documents left, these are compared in full too.
@@ -189,45 +213,54 @@ def _pairs_by_shingles(sets: DataFrame, percent: int) -> DataFrame:
     ranked = useful.groupBy("id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("useful"))
     ranked = stored(ranked, "ranked-shingles")
     # Shingles that no other component has count as the rarest.
-    least = F.ceil(F.col("n") * percent / 100 - 1e-6)
-    first = F.slice("useful", 1, F.greatest(F.size("useful") - least + 1, F.lit(0)).cast("int"))
-    rows = ranked.select("id", "n", "component", F.explode(first["shingle"]).alias("key"))
+    first = F.slice("useful", 1, F.greatest(F.size("useful") - F.col("least") + 1, F.lit(0)).cast("int"))
+    about = ["id", "n", "component", "own", "pair", "least"]
+    rows = _partner_classes(ranked, percent).select(*about, F.explode(first["shingle"]).alias("s"))
+    rows = rows.select(*about, F.xxhash64("s", "pair").alias("key"))
     # All that a pair shares is held by many, unless a small group has found the pair.
     common = ranked.select("id", F.filter("useful", lambda s: s["held"] > SMALL_GROUP)["shingle"].alias("common"))
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        names = {"id": name, "n": f"n{name}", "component": f"c{name}", "own": f"own{name}"}
+        return rows.select(*(F.col(c).alias(names.get(c, c)) for c in rows.columns))
+
+    def matched(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
+        """Pairs of a group, one document from each of its two size classes."""
+        both = side(one, "a").join(side(other.drop("pair"), "b"), key)
+        return both.where((F.col("a") < F.col("b")) & ((F.col("pair.low") == F.col("pair.high")) | (F.col("owna") != F.col("ownb"))))
+
     pairs: list[DataFrame] = []
     before = float("inf")
     while True:
         smallest = F.min(F.struct("n", "id", "component")).alias("hub")
-        groups = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), smallest)
-        rows = stored(rows.join(groups.where("low < high").drop("low", "high"), "key"), "shingle-groups")
-        few = rows.where(F.col("size") <= SMALL_GROUP)
-        found = few.select("key", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca")).join(
-            few.select("key", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb")), "key"
-        )
-        many = stored(rows.where(F.col("size") > SMALL_GROUP).select("id", "n", "component", "hub").distinct(), "hubs")
-        left = many.count()
+        spread = [F.min("component").alias("low"), F.max("component").alias("high"), F.min("own").alias("from"), F.max("own").alias("to")]
+        groups = rows.groupBy("key", F.col("pair").alias("p")).agg(F.count("*").alias("size"), smallest, *spread)
+        groups = groups.where("low < high AND (p.low = p.high OR from < to)").select("key", "size", "hub")
+        rows = stored(rows.join(groups, "key"), "shingle-groups")
+        few = rows.where(F.col("size") <= SMALL_GROUP).select("key", "id", "n", "component", "own", "pair")
+        found = matched(few, few, "key").select("a", "na", "ca", "b", "nb", "cb")
+        many = stored(rows.where(F.col("size") > SMALL_GROUP).select(*about, "hub").distinct(), "hubs")
+        left = many.select("id").distinct().count()
         stuck = 2 * left > before
         before = left
-        stars = many.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("hub.id").alias("b"), F.col("hub.n").alias("nb"), F.col("hub.component").alias("cb"))
-        found = found.drop("key").where("a < b").unionByName(stars)
+        hub = [F.col("hub.id").alias("b"), F.col("hub.n").alias("nb"), F.col("hub.component").alias("cb")]
+        found = found.unionByName(many.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), *hub))
         if stuck:
-            one = many.select(F.col("hub.id").alias("h"), F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-            other = many.select(F.col("hub.id").alias("h"), F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-            found = found.unionByName(one.join(other, "h").drop("h").where("a < b"))
+            keyed = many.select(F.xxhash64("hub.id", "pair").alias("h"), "id", "n", "component", "own", "pair").distinct()
+            found = found.unionByName(matched(keyed, keyed, "h").select("a", "na", "ca", "b", "nb", "cb"))
         fits = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
         found = found.where(fits & (F.col("ca") != F.col("cb")))
         pairs.append(stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs"))
         if stuck or not left:
             return reduce(DataFrame.unionByName, pairs).distinct()
         hubs = common.select(F.col("id").alias("h"), F.col("common").alias("held_by_hub"))
-        both = many.select("id", "n", "component", F.col("hub.id").alias("h")).join(common, "id").join(hubs, "h")
+        both = many.select(*about, F.col("hub.id").alias("h")).join(common, "id").join(hubs, "h")
         both = both.withColumn("rest", F.array_except("common", "held_by_hub"))
         # So many of the shared shingles have to lie outside the smallest document.
-        outside = F.greatest(least - (F.size("common") - F.size("rest")), F.lit(1))
+        outside = F.greatest(F.col("least") - (F.size("common") - F.size("rest")), F.lit(1))
         rest = F.slice("rest", 1, F.greatest(F.size("rest") - outside + 1, F.lit(0)).cast("int"))
-        rows = both.select("id", "n", "component", "h", F.explode(rest).alias("s"))
-        rows = stored(rows.select("id", "n", "component", F.xxhash64("h", "s").alias("key")), "shingle-keys")
+        rows = both.select(*about, "h", F.explode(rest).alias("s"))
+        rows = stored(rows.select(*about, F.xxhash64("h", "s", "pair").alias("key")), "shingle-keys")
 
 
 def _shared(sets: DataFrame) -> DataFrame:

@@ -72,11 +72,12 @@ class WordTokenizer:
 
     def _encode_words(self, words: list[str]) -> None:
         """Words that are one part for the tokenizer go straight to its merges; it cuts the others itself."""
-        merge, letters = self.tokenizer.model.tokenize, self.letters
+        merge, letters, space = self.tokenizer.model.tokenize, self.letters, self.letters[32]
         rest = []
         for word in words:
             if _WHOLE.fullmatch(word):
-                found = merge(word.encode().decode("latin-1").translate(letters))
+                spelled = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(letters)
+                found = merge(spelled)
                 self.known[word] = array("I", [token.id for token in found]).tobytes()
             else:
                 rest.append(word)
