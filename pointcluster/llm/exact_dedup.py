@@ -53,8 +53,9 @@ def mark_copies(
 
     Returns one row per input row: the id, ``keep_id`` (id of the row that
     stays), ``group_size``, ``kept`` and ``text_sha256``. A null text equals an
-    empty one. Rows without an id are kept only if no copy has an id. An empty
-    table gives an empty result; other columns are ignored.
+    empty one. Rows without an id are kept only if no copy has an id. Equal rows
+    with one id are marked alike. An empty table gives an empty result; other
+    columns are ignored.
     """
     seed = _verified_seed(docs, text_col, identify)
     text = text_of(text_col)
@@ -83,9 +84,19 @@ def mark_copies(
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without their exact copies, all columns as they are."""
-    gone = mark_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents without their exact copies, all columns as they are.
+
+    Of equal texts, the one with the largest id stays. Rows that share both id
+    and text count as one row. Rows without an id stay, one for each text. An
+    empty table gives an empty result.
+    """
+    marked = stored(mark_copies(docs).select("doc_id", "kept", "group_size"), "copies")
+    # An id can have several texts; it is gone if none of them stays.
+    ids = marked.groupBy(F.col("doc_id").alias("marked_id")).agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
+    same = docs["doc_id"].eqNullSafe(F.col("marked_id"))
+    left = docs.join(ids.where("rows > 1 OR (NOT stays AND marked_id IS NOT NULL)"), same, "left_anti")
+    repeated = docs.join(ids.where("rows > 1 AND (stays OR marked_id IS NULL)"), same, "left_semi")
+    return left.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def exact_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:

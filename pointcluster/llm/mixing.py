@@ -100,10 +100,15 @@ def label_weights(labels: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it, all columns as they are."""
+    """The documents of the mix, each as often as the mix takes it, all columns as they are.
+
+    Rows that share an id, or have none, are all taken as often as the one of
+    them that the mix takes most. An empty table gives an empty result.
+    """
     taken = mix(docs, label_weights(labels)).where("taken > 0")
-    times = taken.select("doc_id", F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")).alias("copies"))
-    return docs.join(times, "doc_id").withColumn("copies", F.explode("copies")).select(docs.columns)
+    times = taken.groupBy(F.col("doc_id").alias("__taken_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("__times"))
+    found = docs.join(times, docs["doc_id"].eqNullSafe(times["__taken_id"]))
+    return found.withColumn("__times", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(docs.columns)
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
     empty table or no trusted document gives ratios of 0.
     """
     trusted = trusted_ids.select("doc_id", F.lit(1).alias("trusted"))
-    grams = _grams(docs.join(F.broadcast(trusted), "doc_id", "left"), buckets, "trusted")
+    grams = _grams(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left"), buckets, "trusted")
     counts = grams.groupBy("bucket").agg(F.count("trusted").alias("t"), F.count("*").alias("n"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(1).alias("t"), F.lit(1).alias("n"))
     counts = counts.unionByName(every).groupBy("bucket").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
@@ -150,11 +150,15 @@ def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, all columns as they are."""
+    """The documents that pass the quality rules, all columns as they are.
+
+    Rows that share an id, or have none, all stay if one of them passes. An
+    empty table gives an empty result.
+    """
     # Written first: a filter pushed into the counts would work them out again for every use.
     verdicts = stored(score_quality(docs, trusted_documents(labels)).select("doc_id", "kept"), "verdicts")
-    kept = verdicts.where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,26 @@ def test_conversations_read_back(spark):
     assert read_turns(rows[2].text) == [("user", "\\")] and rows[2].loss_spans == []
 
 
+def test_stages_keep_rows_without_an_id(spark, small_tables):
+    """Rows without an id, repeated rows and columns named like the operators' own, through every stage."""
+    table = spark.read.parquet(f"{small_tables}/documents.parquet")
+    labelled = spark.read.parquet(f"{small_tables}/labels.parquet").where("quality = 1 AND toxic = 0").select("doc_id")
+    good = table.join(labelled, "doc_id", "left_semi").where("n_chars > 500").orderBy("doc_id").limit(12)
+    docs = good.unionByName(good.limit(3)).unionByName(good.limit(2).selectExpr("CAST(NULL AS long) AS doc_id", "concat('New ', text) AS text", "* EXCEPT (doc_id, text)"))
+    docs = docs.selectExpr("*", "1 AS copies", "2 AS trusted", "3 AS kept", "4 AS size", "5 AS bucket", "6 AS id").cache()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, small_tables)
+        rows = found.select("doc_id").collect()
+        assert found.columns == docs.columns and len(rows) > 5, name
+        if name in ("quality rules", "exact dedup", "near dedup"):
+            assert sum(r.doc_id is None for r in rows) == 2, name
+        if name == "exact dedup":
+            assert len({r.doc_id for r in rows}) == len(rows) - 1
+        assert stage(spark, docs.where("false"), small_tables).count() == 0, name
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, small_tables)
+    assert encoded.count() == docs.count()
+
+
 def test_pipeline(spark, small_tables):
     """Every stage works on what the one before kept; the last one gives ids for each document of the mix."""
     encoded = corpus_pipeline.run(spark, small_tables)
