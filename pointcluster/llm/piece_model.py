@@ -158,6 +158,16 @@ class PieceModel:
                 out.append(self.unknown)
         return out
 
+    def spellings(self) -> list[bytes]:
+        """What each piece adds to a text, then the same for pieces that start one: these lose a blank."""
+        plain = [p.replace("▁", " ").encode() if p in self.ids else b"" for p in self.pieces]
+        first = [p.removeprefix(b" ") for p in plain]
+        for found in (plain, first):
+            found[self.unknown] = self.library.decode([self.unknown]).encode()
+            for byte, i in self.bytes.items():
+                found[i] = bytes([byte])
+        return plain + first
+
     def count(self, text: str) -> int:
         """Number of pieces of a text."""
         words = WORD.findall(self.library.normalize(text))

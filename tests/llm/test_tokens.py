@@ -1,5 +1,6 @@
 """Tokenizers against their own libraries, and round trips."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -27,6 +28,25 @@ def test_pieces_and_counts(odd_docs, texts):
     assert pieces.encode(odd_docs.where("doc_id < 0"), path).count() == 0
 
 
+def test_decoding_any_ids(spark):
+    """Made-up ids: broken UTF-8, unknown pieces, blanks, nulls, and columns that stay."""
+    path = os.path.join(FOLDER, pieces.MODEL)
+    model = load_model(path)
+    a, euro = model.ids["▁a"], [model.bytes[b] for b in "€".encode()]
+    rows = [[a, a], euro, [a, *euro, a], [model.unknown, a], [a, model.unknown], [model.bytes[32], a], [], None]
+    for said in (rows, [*rows, euro[:2], [a, euro[1], a]]):
+        df = spark.createDataFrame([(i, ids, "old") for i, ids in enumerate(said)], "n int, ids array<int>, text string").coalesce(1)
+        found = pieces.decode(df, path)
+        assert found.columns == ["n", "ids", "text"]
+        assert [r.text for r in found.orderBy("n").collect()] == [model.library.decode(ids) if ids else "" for ids in said]
+
+
+def test_encoded_documents_come_back(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    want = {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in docs.collect()}
+    assert {r.doc_id: r.text_sha256 for r in pieces.encoded_documents_job(spark, small_tables).collect()} == want
+
+
 def test_parts_are_cut_by_their_lattices(spark):
     """Every part comes back from the joins with its pieces; none is left to be cut elsewhere."""
     model = load_model(os.path.join(FOLDER, pieces.MODEL))
