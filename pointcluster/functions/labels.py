@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pointcluster.functions.numbers import trim_blanks
 
@@ -16,3 +20,9 @@ def normalize_label(col: Column) -> Column:
     """
     t = F.lower(trim_blanks(col))
     return F.when(F.length(t) > 0, t)
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text with letters and their accents composed (NFC), for which Spark has no function."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")

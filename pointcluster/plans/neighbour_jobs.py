@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointcluster.functions.geometry import distance
+from pointcluster.functions.labels import composed, normalize_label
 from pointcluster.plans.common import load_readings, written
 from pointcluster.plans.kmeans_sql import READINGS_SQL
 
 NEIGHBOURS = 5
+#: How many labelled readings around a reading vote on its label.
+VOTERS = 15
 #: The finest grid halves the whole extent so many times.
 LEVELS = 30
 
@@ -22,6 +25,19 @@ SELECT device_id, CAST(row_number() OVER (PARTITION BY device_id ORDER BY distan
 FROM d QUALIFY rank <= {NEIGHBOURS}
 """
 
+SUSPECT_LABELS_SQL = f"""
+WITH r AS (
+  SELECT reading_id, x, y, nfc_normalize(lower(regexp_replace(label, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'))) AS label
+  FROM ({READINGS_SQL})
+), l AS (SELECT * FROM r WHERE label <> ''), near AS (
+  SELECT a.reading_id, a.label, b.label AS suggested_label,
+         row_number() OVER (PARTITION BY a.reading_id ORDER BY sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)), b.reading_id) AS rank
+  FROM l a JOIN l b ON a.reading_id <> b.reading_id QUALIFY rank <= {VOTERS}
+)
+SELECT reading_id, label, suggested_label, CAST(count(*) AS INTEGER) AS votes
+FROM near GROUP BY ALL HAVING label <> suggested_label AND 2 * votes > least({VOTERS}, (SELECT count(*) - 1 FROM l))
+"""
+
 
 def nearest_places(places: DataFrame, id_col: str, k: int = NEIGHBOURS, levels: int = LEVELS) -> DataFrame:
     """The ``k`` nearest other places of each: ``id_col``, ``rank``, ``neighbor_id``, ``distance``.
@@ -30,8 +46,9 @@ def nearest_places(places: DataFrame, id_col: str, k: int = NEIGHBOURS, levels:
     times. Equal distances rank by id.
 
     Each place takes the smallest grid cell around it that holds more than
-    ``k`` places. Its neighbours are then less than two cell sides away, so
-    only the 5 x 5 cells around it are searched. Few places can take cells of
+    ``k`` places. Its neighbours are then no further away than the cell's
+    corners (less than 1.5 sides), so only the 5 x 5 cells around it are
+    searched, and what is further away is dropped before it is ranked. Few places can take cells of
     one size in one area, so dense areas aren't compared with themselves. Of
     places at the very same point only the first ``k + 1`` can be neighbours.
     """
@@ -56,7 +73,9 @@ def nearest_places(places: DataFrame, id_col: str, k: int = NEIGHBOURS, levels:
     searched = taken.withColumn("di", F.explode(around)).withColumn("dj", F.explode(around))
     searched = searched.select(id_col, F.col("x").alias("px"), F.col("y").alias("py"), "level", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"))
     pairs = searched.join(others, ["level", "i", "j"]).where(F.col(id_col) != F.col("neighbor_id"))
-    found = pairs.select(id_col, "neighbor_id", distance(F.col("px"), F.col("py"), F.col("x"), F.col("y")).alias("distance"))
+    reach = F.lit(1.5 * (box["side"] or 0.0)) / F.pow(F.lit(2.0), F.col("level"))
+    found = pairs.select(id_col, "neighbor_id", distance(F.col("px"), F.col("py"), F.col("x"), F.col("y")).alias("distance"), reach.alias("reach"))
+    found = found.where(F.col("distance") <= F.col("reach"))
     nearest = Window.partitionBy(id_col).orderBy("distance", "neighbor_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(id_col, "rank", "neighbor_id", "distance")
 
@@ -65,3 +84,41 @@ def nearest_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five devices whose mean reading lies closest to each device's own."""
     means = load_readings(spark, tables_dir, ["device_id"]).groupBy("device_id").agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     return nearest_places(written(means, "device-means"), "device_id")
+
+
+def suspect_labels(labelled: DataFrame, voters: int = VOTERS) -> DataFrame:
+    """Readings that most of the labelled readings around them contradict.
+
+    ``labelled`` has a unique ``reading_id``, ``x``, ``y`` and a non-null
+    ``label``, and is read several times. Returns ``reading_id``, ``label``,
+    ``suggested_label`` and ``votes`` where more than half of the ``voters``
+    nearest others share one label that isn't the reading's own.
+
+    Where many readings lie at one point, the first ``voters + 1`` by id search
+    around them; all later ones have the first ``voters`` as their neighbours,
+    so a stuck sensor adds one join instead of a search for each reading.
+    """
+    most = F.lit(min(voters, max(labelled.count() - 1, 0)))
+    same = Window.partitionBy("x", "y").orderBy("reading_id")
+    first = labelled.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= voters + 1)
+    first = written(first, "first-at-each-point")
+
+    known = first.select(F.col("reading_id").alias("neighbor_id"), F.col("label").alias("suggested_label"))
+    votes = nearest_places(first, "reading_id", voters).join(known, "neighbor_id")
+    votes = votes.groupBy("reading_id", "suggested_label").agg(F.count(F.lit(1)).cast("int").alias("votes"))
+    searched = first.join(votes.where(F.col("votes") * 2 > most), "reading_id")
+
+    piles = first.where(F.col("nth") == voters + 1).select("x", "y", F.col("reading_id").alias("last_id"))
+    shares = first.where(F.col("nth") <= voters).groupBy("x", "y", F.col("label").alias("suggested_label")).agg(F.count(F.lit(1)).cast("int").alias("votes"))
+    agreed = piles.join(shares.where(F.col("votes") * 2 > most), ["x", "y"])
+    piled = labelled.join(agreed, ["x", "y"]).where(F.col("reading_id") > F.col("last_id"))
+
+    columns = ["reading_id", "label", "suggested_label", "votes"]
+    return searched.select(*columns).unionByName(piled.select(*columns)).where(F.col("label") != F.col("suggested_label"))
+
+
+def suspect_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose label disagrees with most of the 15 labelled readings nearest to them, with the label these share."""
+    labelled = load_readings(spark, tables_dir, ["label"]).withColumn("label", normalize_label(F.col("label")))
+    labelled = labelled.where(F.col("label").isNotNull()).withColumn("label", composed("label"))
+    return suspect_labels(written(labelled, "labelled-readings"))

@@ -121,8 +121,11 @@ def as_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_points(table(spark, tables_dir, "edge_points"), "x", "y", "reading_id")
 
 
-def write_points_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every reading with non-null coordinates as ``(x,y)`` text; return the lines read back."""
-    path = f"{run_dir(spark, 'points-text')}/points"
+def write_points_text_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write every reading with non-null coordinates as ``(x,y)`` text; return the lines read back.
+
+    The output replaces what ``path`` held; without a path it goes to a new folder.
+    """
+    path = path or f"{run_dir(spark, 'points-text')}/points"
     write_points_text(table(spark, tables_dir, "edge_points").select("x", "y"), path)
     return spark.read.text(path)

@@ -1,4 +1,4 @@
-"""Lasting shifts, nearest devices and geometric medians against SQL and plain Python."""
+"""Lasting shifts, nearest devices, suspect labels and geometric medians against SQL and plain Python."""
 
 from __future__ import annotations
 
@@ -32,6 +32,13 @@ def test_jobs_equal_their_sql(spark, request, folder, job, sql):
     assert got.columns == columns and want and compare_rows(rows(got), want) is None
 
 
+def test_suspect_labels_equal_their_sql(spark, small_tables):
+    """The SQL compares all pairs of readings, which only suits the small tables."""
+    got = neighbour_jobs.suspect_labels_job(spark, small_tables)
+    columns, want = duckdb_rows(small_tables, neighbour_jobs.SUSPECT_LABELS_SQL)
+    assert got.columns == columns and want and compare_rows(rows(got), want) is None
+
+
 def test_planted_shifts(spark):
     """Readings made up for the test: one device moves after 300 readings, one is steady with outliers, one is stuck."""
     draw, start = random.Random(5), datetime(2026, 3, 1)
@@ -95,3 +102,21 @@ def test_cluster_medians(spark, request, folder):
     got = median_jobs.cluster_medians_job(spark, tables).collect()
     assert sorted(r.cluster_id for r in got) == list(range(len(got)))
     assert sum(r.n for r in got) == load_readings(spark, tables).count()
+
+
+def _outvoted(points, voters):
+    found = set()
+    for pid, x, y, label in points:
+        near = sorted((math.hypot(x - a, y - b), other, said) for other, a, b, said in points if other != pid)[:voters]
+        said = [n[2] for n in near]
+        found |= {(pid, label, s, said.count(s)) for s in set(said) if s != label and 2 * said.count(s) > len(near)}
+    return found
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 4, 300])
+def test_suspect_labels_of_stuck_sensors(spark, n):
+    """Readings made up for the test: half lie at one point, where labels are mixed."""
+    draw = random.Random(n)
+    points = [(i, *((0.0, 0.0) if i % 2 else (draw.randint(-9, 9) / 2, draw.randint(-9, 9) / 2)), "oak" if draw.random() < 0.8 else "elm") for i in range(n)]
+    got = rows(neighbour_jobs.suspect_labels(spark.createDataFrame(points, "reading_id long, x double, y double, label string"), 5))
+    assert len(got) == len(set(got)) and set(got) == _outvoted(points, 5)
