@@ -186,14 +186,20 @@ def farthest_points_topk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def simplified_silhouette_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Centroid-based silhouette of the final clusters, per cluster and overall (null cluster_id).
+def for_every_cluster(per_cluster: DataFrame, model: CentroidSet) -> DataFrame:
+    """Add the clusters that no reading is nearest to, with ``n`` 0 and nulls; rows without a cluster stay."""
+    clusters = per_cluster.sparkSession.createDataFrame([(i,) for i in model.ids], "cluster_id int")
+    # At most k rows and one more, so this join is tiny.
+    return per_cluster.join(clusters, "cluster_id", "full").fillna(0, ["n"])
+
 
-    For each reading, a is the distance to its centroid and b the least
+def simplified_silhouette(labelled: DataFrame, model: CentroidSet) -> DataFrame:
+    """Centroid-based silhouette of labelled points, per cluster and overall (null cluster_id).
+
+    For each point, a is the distance to its centroid and b the least
     distance to any other; s = (b - a) / max(a, b), 0 when both are 0, null
     with a single centroid.
     """
-    model, labelled = fit_and_label(spark, tables_dir)
     x, y = F.col("x"), F.col("y")
     dists = F.sort_array(F.array(*[distance(x, y, F.lit(cx), F.lit(cy)) for cx, cy in zip(model.cx, model.cy)]))
     a = F.col("distance")
@@ -204,19 +210,30 @@ def simplified_silhouette_job(spark: SparkSession, tables_dir: str) -> DataFrame
         s = F.lit(None).cast("double")
     scored = labelled.select("cluster_id", s.alias("s"))
     out = scored.rollup("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_s"))
-    return out.select(F.col("cluster_id").cast("int").alias("cluster_id"), "n", "mean_s")
+    return for_every_cluster(out.select(F.col("cluster_id").cast("int").alias("cluster_id"), "n", "mean_s"), model)
 
 
-def approx_distance_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per final cluster: exact count and approximate median and 90th percentile of the distance.
+def simplified_silhouette_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well separated the final k=3 clusters are, per cluster and overall (null cluster_id)."""
+    model, labelled = fit_and_label(spark, tables_dir)
+    return simplified_silhouette(labelled, model)
+
+
+def distance_quantiles(labelled: DataFrame, model: CentroidSet) -> DataFrame:
+    """Per cluster: exact count and approximate median and 90th percentile of the distance.
 
     ``percentile_approx`` keeps a small mergeable summary per partition; with
     accuracy 10,000 its rank error is at most n / 10,000.
     """
-    _, labelled = fit_and_label(spark, tables_dir)
     q = F.percentile_approx("distance", [0.5, 0.9], 10_000)
     out = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return out.select("cluster_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+    return for_every_cluster(out.select("cluster_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")), model)
+
+
+def approx_distance_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, median and 90th percentile of the readings' distance to their centroid, per final k=3 cluster."""
+    model, labelled = fit_and_label(spark, tables_dir)
+    return distance_quantiles(labelled, model)
 
 
 def device_cluster_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

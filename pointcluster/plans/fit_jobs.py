@@ -17,7 +17,6 @@ from pointcluster.plans.common import (
     K,
     ROUNDS,
     SEED,
-    cache,
     global_fit,
     load_readings,
     saved_models,
@@ -290,17 +289,10 @@ def kmeans_cost_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_fit_per_device_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A separate k=3, ten-round model for every device's readings, all fitted together."""
-    pts = cache(load_readings(spark, tables_dir, ["device_id"]))
-    try:
-        return fit_per_group(pts, ["device_id"], K, ROUNDS, SEED, "reading_id")
-    finally:
-        pts.unpersist()
+    return fit_per_group(load_readings(spark, tables_dir, ["device_id"]), ["device_id"], K, ROUNDS, SEED, "reading_id")
 
 
 def kmeans_fit_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A separate k=3, ten-round model for each UTC event date, all fitted together."""
-    pts = cache(load_readings(spark, tables_dir, ["event_time"]).withColumn("event_date", utc_date(F.col("event_time"))))
-    try:
-        return fit_per_group(pts, ["event_date"], K, ROUNDS, SEED, "reading_id")
-    finally:
-        pts.unpersist()
+    pts = load_readings(spark, tables_dir, ["event_time"]).withColumn("event_date", utc_date(F.col("event_time")))
+    return fit_per_group(pts, ["event_date"], K, ROUNDS, SEED, "reading_id")

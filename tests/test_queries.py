@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
@@ -10,6 +11,8 @@ from oracle import compare_rows, duckdb_rows
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pointcluster.functions.geometry import CentroidSet
+from pointcluster.operators.assign import assign_to_models
 from pointcluster.plans import evaluation_jobs, fit_jobs, label_jobs, reading_jobs, report_jobs, text_jobs
 from pointcluster.plans.common import load_readings
 from pointcluster.sources.tables import table
@@ -178,6 +181,53 @@ def test_preview_is_the_first_ten_kept_lines(spark, small_tables):
     assert sorted(got) == want
 
 
+def _plain_fit(lines):
+    """Starting and final centroids of ``{line_id: (x, y)}``: three lines by hash, then ten rounds."""
+    first = sorted(lines, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest()[:13], i))[:3]
+    start = cents = [lines[i] for i in first]
+    for _ in range(10):
+        near = [[] for _ in cents]
+        for x, y in lines.values():
+            dists = [math.sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)) for cx, cy in cents]
+            near[dists.index(min(dists))].append((x, y))
+        cents = [(math.fsum(p[0] for p in pts) / len(pts), math.fsum(p[1] for p in pts) / len(pts)) for pts in near if pts]
+    return start, cents
+
+
+@pytest.mark.parametrize("job", [report_jobs.cluster_report_job, report_jobs.csv_to_cluster_report_job, report_jobs.staged_cluster_report_job])
+def test_reported_centroids(spark, small_tables, job):
+    """Every report's centroids against a plain fit of the points it reports."""
+    found, points = {}, {}
+    for r in job(spark, small_tables).collect():
+        data_set = r.file_name if "file_name" in r else None
+        if r.section == "point":
+            points.setdefault(data_set, {})[r.line_id] = (r.x, r.y)
+        else:
+            found.setdefault(data_set, []).append((r.section, r.cluster_id, r.x, r.y))
+    assert points and found.keys() == points.keys()
+    for data_set, lines in points.items():
+        start, final = _plain_fit(lines)
+        want = [("initial", i, x, y) for i, (x, y) in enumerate(start)] + [("final", i, x, y) for i, (x, y) in enumerate(final)]
+        assert compare_rows(found[data_set], want) is None
+
+
+def test_clusters_without_readings_are_reported(spark):
+    model = CentroidSet((0, 1, 2), (0.0, 10.0, 500.0), (0.0, 0.0, 0.0))
+    points = spark.createDataFrame([(1, 1.0, 0.0), (2, 9.0, 0.0), (3, 8.0, 0.0)], "reading_id long, x double, y double")
+    labelled = assign_to_models(points, [()], [model])
+    quantiles = {tuple(r) for r in evaluation_jobs.distance_quantiles(labelled, model).collect()}
+    assert quantiles == {(0, 1, 1.0, 1.0), (1, 2, 1.0, 2.0), (2, 0, None, None)}
+    silhouette = {r.cluster_id: (r.n, r.mean_s) for r in evaluation_jobs.simplified_silhouette(labelled, model).collect()}
+    assert silhouette.keys() == {0, 1, 2, None} and silhouette[2] == (0, None) and silhouette[None][0] == 3
+
+
+@pytest.mark.parametrize("job", [text_jobs.stage_csv_to_text_job, reading_jobs.write_points_text_job])
+def test_writing_again_replaces_the_folder(spark, small_tables, odd_tables, scratch, job):
+    job(spark, odd_tables, f"{scratch}/points")
+    again = job(spark, small_tables, f"{scratch}/points")
+    assert sorted(r.value for r in again.collect()) == sorted(r.value for r in job(spark, small_tables).collect())
+
+
 def test_cluster_report_sections(spark, small_tables):
     rep = report_jobs.cluster_report_job(spark, small_tables)
     counts = {(r.section): r["count"] for r in rep.groupBy("section").count().collect()}
