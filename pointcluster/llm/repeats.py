@@ -8,12 +8,13 @@ the string, and the bytes themselves confirm every match.
 For the second step a string goes to the bucket of the smallest hash among its
 8-byte parts. Neighbouring strings mostly share it and travel as one snippet, a
 few bytes for each string. A batch sends a string once, however often it holds
-it.
+it. Parts that a sample of the texts holds often come last in the order of
+hashes, so that no bucket fills with the surroundings of a common phrase.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ LENGTH = 50
 _PART = 8
 #: Strings that a batch or a bucket sorts at once, about.
 _BATCH_BYTES = 3_000_000
+#: Positions that are hashed at once.
+_STRETCH = 1 << 17
+#: Documents in the sample that shows which parts are common, about, and the bits of a part's hash that are looked up.
+_SAMPLE, _COMMON_BITS = 2000, 20
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -34,18 +39,48 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on, as one number."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(np.uint64).ravel()
+    """The eight bytes from every position on that has as many, as one number."""
+    found = np.empty(max(len(data) - 7, 0), np.uint64)
+    for i in range(min(8, len(found))):
+        own = found[i::8]
+        own[:] = data[i : i + 8 * len(own)].view(np.uint64)
+    return found
+
+
+def _eights_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each of these positions on, as one number."""
+    return np.lib.stride_tricks.sliding_window_view(data, 8)[at].view(np.uint64).ravel()
+
+
+def _string_hashes(eights: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the string from every position on, put together from the hashes of its parts."""
+    found, width, base = _scramble(eights), 8, 0x9E3779B97F4A7C15
+    while width < length:
+        step = min(width, length - width)
+        found = found[:-step] * np.uint64(base) + found[step:]
+        width, base = width + step, base - 2
+    return _scramble(found)
 
 
-def _string_hashes(eights: np.ndarray, at: np.ndarray, steps: list[int], base: int) -> np.ndarray:
-    """Polynomial hashes of the strings that start at ``at``, with eight bytes as one digit."""
-    found = np.zeros(len(at), np.uint64)
-    for step in steps:
-        found *= np.uint64(base)
-        found += eights[at + step]
-    return _scramble(found)
+def _part_ranks(eights: np.ndarray, length: int, common: np.ndarray) -> np.ndarray:
+    """The smallest hash among the parts of the string from every position on; common parts have high ones."""
+    parts = _scramble(eights)
+    found = parts >> np.uint64(1) | common[parts >> np.uint64(64 - _COMMON_BITS)].astype(np.uint64) << np.uint64(63)
+    width = _PART
+    while width < length:
+        step = min(width - _PART + 1, length - width)
+        found, width = np.minimum(found[:-step], found[step:]), width + step
+    return found
+
+
+def _of_strings(data: np.ndarray, at: np.ndarray, length: int, value: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A value for each string, from those that ``value`` gives for all positions of a stretch. ``at`` is in order."""
+    found = np.empty(len(at), np.uint64)
+    for start in range(0, len(data), _STRETCH):
+        a, b = np.searchsorted(at, [start, start + _STRETCH])
+        if a < b:
+            found[a:b] = value(_eights(data[start : start + _STRETCH + length - 1]))[at[a:b] - start]
+    return found
 
 
 def _ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,27 +101,38 @@ def _ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_strings(data: np.ndarray, at: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
-    """Which of the strings starting at ``at`` also belong to a smaller ``owner``."""
+    """Which of the strings starting at ``at`` (in order) also belong to a smaller ``owner``."""
+    found = np.zeros(len(at), bool)
     if not len(at):
-        return np.zeros(0, bool)
-    eights = _eights(data)
+        return found
+    order, starts = _ranked(_of_strings(data, at, length, lambda eights: _string_hashes(eights, length)))
+    sizes = np.diff(np.append(starts, len(order)))
+    # Only strings that are not alone need a closer look.
+    many = np.flatnonzero(sizes > 1)
+    members, sizes = order[_spans(starts[many], sizes[many])], sizes[many]
+    if not len(members):
+        return found
     steps = [*range(0, length - 8, 8), length - 8]
-    base = 0x9E3779B97F4A7C15
-    while True:
-        order, starts = _ranked(_string_hashes(eights, at, steps, base))
-        sizes = np.diff(np.concatenate([starts, [len(order)]]))
-        # Only strings that are not alone need a closer look.
-        many = np.flatnonzero(sizes > 1)
-        members = order[_spans(starts[many], sizes[many])]
-        leaders = np.repeat(order[starts[many]], sizes[many])
-        if all(np.array_equal(eights[at[members] + s], eights[at[leaders] + s]) for s in steps):
-            found = np.zeros(len(at), bool)
-            if len(members):
-                edges = np.cumsum(sizes[many]) - sizes[many]
-                owners = owner[members]
-                found[members] = owners > np.repeat(np.minimum.reduceat(owners, edges), sizes[many])
-            return found
-        base += 2  # two different strings had one hash
+
+    def settle(members: np.ndarray, sizes: np.ndarray) -> None:
+        least = np.minimum.reduceat(owner[members], np.cumsum(sizes) - sizes)
+        found[members] = owner[members] > np.repeat(least, sizes)
+
+    settle(members, sizes)
+    edges = np.cumsum(sizes) - sizes
+    leaders = np.repeat(members[edges], sizes)
+    differs = np.zeros(len(members), bool)
+    for step in steps:
+        differs |= _eights_at(data, at[members] + step) != _eights_at(data, at[leaders] + step)
+    if differs.any():
+        # Different strings share a hash: theirs are sorted by the bytes instead.
+        mixed = members[np.repeat(np.logical_or.reduceat(differs, edges), sizes)]
+        columns = np.stack([_eights_at(data, at[mixed] + step) for step in steps])
+        ranks = np.lexsort(columns)
+        columns = columns[:, ranks]
+        starts = np.flatnonzero(np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0)))
+        settle(mixed[ranks], np.diff(np.append(starts, len(ranks))))
+    return found
 
 
 def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -107,16 +153,6 @@ def _runs(flags: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts[flags[starts]], lengths[flags[starts]]
 
 
-def _least_of_next(values: np.ndarray, count: int) -> np.ndarray:
-    """For every position, the smallest of ``count`` values from there on (the end repeats its last)."""
-    width = 1
-    while width < count:
-        step = min(width, count - width)
-        values = np.minimum(values, np.concatenate([values[step:], np.full(min(step, len(values)), values[-1])])[: len(values)])
-        width += step
-    return values
-
-
 def _rows(bucket: int, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, text: np.ndarray | None) -> pa.RecordBatch:
     """One row with the packed columns of many stretches; without a text they are verdicts."""
     codec = pa.Codec("zstd", compression_level=3)
@@ -137,7 +173,7 @@ def _unpacked(head_size: int, head: bytes, body_size: int, body: bytes) -> tuple
     return rows, np.frombuffer(codec.decompress(body, body_size, asbytes=True) if body_size else b"", np.uint8)
 
 
-def _search_batch(ids: list[int], texts: list[bytes], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _search_batch(ids: list[int], texts: list[bytes], length: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Settle what the batch settles itself, and send one copy of every other string to its bucket."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -151,7 +187,7 @@ def _search_batch(ids: list[int], texts: list[bytes], length: int, buckets: int)
     starts, lengths = _runs(done, doc)
     if len(starts):
         yield _rows(ids[0] % buckets, owner[doc[starts]], at[starts] - first[doc[starts]], lengths, None)
-    parts = _least_of_next(_scramble(_eights(data)), length - _PART + 1)[at]
+    parts = _of_strings(data, at, length, lambda eights: _part_ranks(eights, length, common))
     starts, lengths = _runs(~done, doc, parts)
     bucket = (parts[starts] >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -163,10 +199,21 @@ def _search_batch(ids: list[int], texts: list[bytes], length: int, buckets: int)
             yield _rows(b, owner[doc[s]], at[s] - first[doc[s]], n, data[_spans(at[s], n + length - 1)])
 
 
+def _common_parts(texts: DataFrame) -> np.ndarray:
+    """Which hashes belong to parts that are common in the beginnings of a sample of the documents."""
+    every = max(texts.count() // _SAMPLE, 1)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.substring("text", 1, 4000).alias("text")).limit(2 * _SAMPLE)
+    data = np.frombuffer("".join(sample.toArrow()["text"].to_pylist()).encode(), np.uint8)
+    counts = np.bincount((_scramble(_eights(data)) >> np.uint64(64 - _COMMON_BITS)).astype(np.int64), minlength=1 << _COMMON_BITS)
+    return counts > max(len(data) // 100_000, 4)
+
+
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where strings start that a smaller document also holds: ``doc_id``, ``start``, ``n`` starts in a row."""
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    common = spark.sparkContext.broadcast(_common_parts(texts))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -178,9 +225,9 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 texts.append(text.encode())
                 held += len(texts[-1])
                 if held > _BATCH_BYTES:
-                    yield from _search_batch(ids, texts, length, buckets)
+                    yield from _search_batch(ids, texts, length, buckets, common.value)
                     ids, texts, held = [], [], 0
-        yield from _search_batch(ids, texts, length, buckets)
+        yield from _search_batch(ids, texts, length, buckets, common.value)
 
     def settle(group: pa.Table) -> pa.Table:
         packs = [_unpacked(*row) for row in zip(*(group[c].to_pylist() for c in _PACKED_NAMES[1:]))]
@@ -198,7 +245,6 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table(list(np.concatenate(settled, axis=1)), ["doc_id", "start", "n"])
 
     kind = "doc_id long, start long, n long"
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     return texts.mapInArrow(search, _PACKED).groupBy("bucket").applyInArrow(settle, kind)
 
 

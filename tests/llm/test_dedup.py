@@ -1,14 +1,16 @@
 """Deduplication against brute force over the same rows."""
 
 import hashlib
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pointcluster.llm.exact_dedup import drop_copies, mark_copies
 from pointcluster.llm.line_dedup import drop_shared_lines
 from pointcluster.llm.near_dup import drop_near_duplicates, near_duplicates
-from pointcluster.llm.repeats import drop_repeats
+from pointcluster.llm.repeats import drop_repeats, repeated_strings
 
 
 def test_exact_copies(odd_docs, texts):
@@ -107,6 +109,20 @@ def test_repeated_passages(odd_docs, texts):
         assert got[i].n_spans == sum(g and not (j and gone[j - 1]) for j, g in enumerate(gone))
 
 
+def test_strings_are_matched_in_little_memory():
+    data = np.random.default_rng(5).integers(97, 123, 3_000_000, dtype=np.uint8)
+    data[288_000:289_000] = data[:1_000]
+    at = np.flatnonzero(np.arange(len(data) - 49) % 72 < 23)  # snippets of 23 strings each
+    first = {}
+    want = [first.setdefault(data[i : i + 50].tobytes(), i) < i for i in at]
+    tracemalloc.start()
+    found = repeated_strings(data, at, at, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == want and any(want)
+    assert peak < 45 * len(at)
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.where("doc_id < 0")
     for found in (mark_copies(none), near_duplicates(none), drop_shared_lines(none), drop_repeats(none)):
