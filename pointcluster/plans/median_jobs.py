@@ -40,11 +40,37 @@ def _is_median(r: Row) -> bool:
 def _next_tries(r: Row) -> set[tuple[float, float]]:
     """Places to try after ``r``: a reweighted mean, which is always better, a Newton step, and the nearest point."""
     gx, gy = _pull(r)
-    tries = {(r.px - gx / r.weight, r.py - gy / r.weight), (r.near.x, r.near.y)}
+    tries = {(r.px - gx / r.weight, r.py - gy / r.weight), (r.near_x, r.near_y)}
     step = _newton(r)
     return tries | {(r.px + step[0], r.py + step[1])} if step else tries
 
 
+def _totals(points: DataFrame, group: str, places: DataFrame) -> DataFrame:
+    """For each place ``(group, px, py)``, the totals over its group's points that judge it and lead to better ones."""
+    dx, dy = F.col("px") - F.col("x"), F.col("py") - F.col("y")
+    d = F.sqrt(dx * dx + dy * dy)
+    off = F.col("d") > 0
+
+    def total(value: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(off, value)), F.lit(0.0)).alias(name)
+
+    placed = points.select(group, "x", "y").join(F.broadcast(places), group)
+    return placed.withColumn("dx", dx).withColumn("dy", dy).withColumn("d", d).groupBy(group, "px", "py").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(~off, 1)).alias("here"),
+        total(F.col("d"), "distance"),
+        total(1 / F.col("d"), "weight"),
+        total(F.col("dx") / F.col("d"), "gx"),
+        total(F.col("dy") / F.col("d"), "gy"),
+        total(F.col("dy") * F.col("dy") / F.pow("d", F.lit(3)), "hxx"),
+        total(-F.col("dx") * F.col("dy") / F.pow("d", F.lit(3)), "hxy"),
+        total(F.col("dx") * F.col("dx") / F.pow("d", F.lit(3)), "hyy"),
+        # Two plain numbers instead of a struct, which would have all points sorted. Both are of the same point.
+        F.min_by("x", F.when(off, F.col("d"))).alias("near_x"),
+        F.min_by("y", F.when(off, F.col("d"))).alias("near_y"),
+    )
+
+
 def geometric_medians(points: DataFrame, group: str) -> DataFrame:
     """The place with the least sum of distances to each group's points.
 
@@ -58,32 +84,13 @@ def geometric_medians(points: DataFrame, group: str) -> DataFrame:
     means = points.groupBy(group).agg(F.avg("x"), F.avg("y")).collect()
     tries = [tuple(r) for r in means]
     best: dict[object, Row] = {}
-    dx, dy = F.col("px") - F.col("x"), F.col("py") - F.col("y")
-    d = F.sqrt(dx * dx + dy * dy)
-    off = F.col("d") > 0
-
-    def total(value: F.Column, name: str) -> F.Column:
-        return F.coalesce(F.sum(F.when(off, value)), F.lit(0.0)).alias(name)
-
     kinds = f"`{group}` {points.schema[group].dataType.simpleString()}"
     for _ in range(PASSES):
         if not tries:
             break
-        placed = points.select(group, "x", "y").join(F.broadcast(spark.createDataFrame(tries, f"{kinds}, px double, py double")), group)
-        totals = placed.withColumn("dx", dx).withColumn("dy", dy).withColumn("d", d).groupBy(group, "px", "py").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(~off, 1)).alias("here"),
-            total(F.col("d"), "distance"),
-            total(1 / F.col("d"), "weight"),
-            total(F.col("dx") / F.col("d"), "gx"),
-            total(F.col("dy") / F.col("d"), "gy"),
-            total(F.col("dy") * F.col("dy") / F.pow("d", F.lit(3)), "hxx"),
-            total(-F.col("dx") * F.col("dy") / F.pow("d", F.lit(3)), "hxy"),
-            total(F.col("dx") * F.col("dx") / F.pow("d", F.lit(3)), "hyy"),
-            F.min(F.when(off, F.struct("d", "x", "y"))).alias("near"),
-        )
+        places = spark.createDataFrame(tries, f"{kinds}, px double, py double")
         open_groups = {}
-        for r in totals.collect():
+        for r in _totals(points, group, places).collect():
             known = best.get(r[group])
             # Close to the median, totals differ by rounding only; a place known to be the median wins.
             if known is None or (not _is_median(r), r.distance) < (not _is_median(known), known.distance):

@@ -96,6 +96,13 @@ def test_medians_of_odd_groups(spark):
         assert all(_total(points, *p) >= least * (1 - 1e-9) for p in points)
 
 
+def test_medians_do_not_sort_the_points(spark, capsys):
+    points = spark.range(9).selectExpr("1 AS g", "id * 1.0D AS x", "0.0D AS y")
+    median_jobs._totals(points, "g", spark.createDataFrame([(1, 4.5, 0.0)], "g int, px double, py double")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize("folder", ["small_tables", "odd_tables"])
 def test_cluster_medians(spark, request, folder):
     tables = request.getfixturevalue(folder)
