@@ -33,9 +33,9 @@ from pointcluster.functions.numbers import is_finite
 # kernel's cost barely grows at all.
 EXPRESSION_MAX_CENTROIDS = 4
 
-# Rows of a batch handled at once by the NumPy kernel, bounding its memory to
-# about CHUNK_ROWS * k * 8 bytes per temporary.
-CHUNK_ROWS = 8192
+# Distances worked out at once by the NumPy kernel. So few stay in the
+# processor's cache, however many centroids there are.
+CHUNK_DISTANCES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -105,8 +105,9 @@ def nearest_numpy(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray):
     if n == 0 or len(cx) == 0:
         return idx, dist
     finite = np.isfinite(x) & np.isfinite(y)
-    for s in range(0, n, CHUNK_ROWS):
-        e = min(n, s + CHUNK_ROWS)
+    rows = max(CHUNK_DISTANCES // len(cx), 1)
+    for s in range(0, n, rows):
+        e = min(n, s + rows)
         dx = x[s:e, None] - cx[None, :]
         dy = y[s:e, None] - cy[None, :]
         d = np.sqrt(dx * dx + dy * dy)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -318,3 +319,13 @@ def test_fit_without_ids_samples_with_a_seeded_random_order(spark):
     assert a == b and len(a) == 2
     rows = kmeans_fit(df, k=2, max_iter=10, seed=5).collect()
     assert sum(r.n for r in rows) == len(pts)
+
+
+def test_memory_of_labelling_does_not_grow_with_the_centroids():
+    x, y = np.random.default_rng(3).normal(size=(2, 10_000))
+    tracemalloc.start()
+    found, _ = nearest_numpy(x, y, x[:500], y[:500])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[:500].tolist() == list(range(500))
+    assert peak < 4_000_000
