@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -22,7 +22,8 @@ def normalize_label(col: Column) -> Column:
     return F.when(F.length(t) > 0, t)
 
 
-@F.pandas_udf(StringType())
-def composed(text: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def composed(text: pa.Array) -> pa.Array:
     """Text with letters and their accents composed (NFC), for which Spark has no function."""
-    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+    said = text.dictionary_encode()
+    return pa.array([unicodedata.normalize("NFC", t) for t in said.dictionary.to_pylist()], pa.string()).take(said.indices)

@@ -1,20 +1,21 @@
-"""The nearest neighbours of places, found in grids that are as fine as the places are dense."""
+"""Devices and labels compared with the nearest ones around them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcluster.functions.geometry import distance
 from pointcluster.functions.labels import composed, normalize_label
-from pointcluster.plans.common import load_readings, written
+from pointcluster.plans.common import load_readings
 from pointcluster.plans.kmeans_sql import READINGS_SQL
+from pointcluster.plans.neighbours import with_neighbours
 
 NEIGHBOURS = 5
 #: How many labelled readings around a reading vote on its label.
 VOTERS = 15
-#: The finest grid halves the whole extent so many times.
-LEVELS = 30
 
 NEAREST_DEVICES_SQL = f"""
 WITH m AS (SELECT device_id, avg(x) AS x, avg(y) AS y FROM ({READINGS_SQL}) GROUP BY device_id), d AS (
@@ -39,86 +40,50 @@ FROM near GROUP BY ALL HAVING label <> suggested_label AND 2 * votes > least({VO
 """
 
 
-def nearest_places(places: DataFrame, id_col: str, k: int = NEIGHBOURS, levels: int = LEVELS) -> DataFrame:
-    """The ``k`` nearest other places of each: ``id_col``, ``rank``, ``neighbor_id``, ``distance``.
+def nearest_places(places: DataFrame, id_col: str, k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` places nearest to each place: ``(id_col, rank, neighbor_id, distance)``.
 
-    ``places`` has a unique ``id_col``, ``x`` and ``y``, and is read several
-    times. Equal distances rank by id.
-
-    Each place takes the smallest grid cell around it that holds more than
-    ``k`` places. Its neighbours are then no further away than the cell's
-    corners (less than 1.5 sides), so only the 5 x 5 cells around it are
-    searched, and what is further away is dropped before it is ranked. Few places can take cells of
-    one size in one area, so dense areas aren't compared with themselves. Of
-    places at the very same point only the first ``k + 1`` can be neighbours.
+    ``places`` has a unique ``id_col``, ``x`` and ``y``. Equal distances rank by id.
     """
-    box = places.agg(F.min("x").alias("x"), F.min("y").alias("y"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("side")).first()
-    cells = 1 << levels
-
-    def cell(c: str) -> F.Column:
-        return F.least(F.floor((F.col(c) - (box[c] or 0.0)) / (box["side"] or 1.0) * cells), F.lit(cells - 1))
-
-    def in_all_grids(rows: DataFrame) -> DataFrame:
-        grids = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-        up = F.lit(levels) - F.col("level")
-        return grids.withColumn("i", F.call_function("shiftright", cell("x"), up)).withColumn("j", F.call_function("shiftright", cell("y"), up))
-
-    same = Window.partitionBy("x", "y").orderBy(id_col)
-    first = places.select(id_col, "x", "y", F.row_number().over(same).alias("nth")).where(F.col("nth") <= k + 1).drop("nth")
-    others = in_all_grids(first.select(F.col(id_col).alias("neighbor_id"), "x", "y"))
-    full = others.groupBy("level", "i", "j").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > k) | (F.col("level") == 0))
-    taken = in_all_grids(places.select(id_col, "x", "y")).join(full, ["level", "i", "j"], "left_semi")
-    taken = taken.groupBy(id_col).agg(F.max(F.struct("level", "i", "j", "x", "y")).alias("own")).select(id_col, "own.*")
-    around = F.sequence(F.lit(-2), F.lit(2))
-    searched = taken.withColumn("di", F.explode(around)).withColumn("dj", F.explode(around))
-    searched = searched.select(id_col, F.col("x").alias("px"), F.col("y").alias("py"), "level", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"))
-    pairs = searched.join(others, ["level", "i", "j"]).where(F.col(id_col) != F.col("neighbor_id"))
-    reach = F.lit(1.5 * (box["side"] or 0.0)) / F.pow(F.lit(2.0), F.col("level"))
-    found = pairs.select(id_col, "neighbor_id", distance(F.col("px"), F.col("py"), F.col("x"), F.col("y")).alias("distance"), reach.alias("reach"))
-    found = found.where(F.col("distance") <= F.col("reach"))
-    nearest = Window.partitionBy(id_col).orderBy("distance", "neighbor_id")
-    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(id_col, "rank", "neighbor_id", "distance")
+    found = with_neighbours(places, id_col, k)
+    ranked = found.select(id_col, F.posexplode("answer").alias("before", "near"))
+    return ranked.select(id_col, (F.col("before") + 1).alias("rank"), "near.neighbor_id", "near.distance")
 
 
 def nearest_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five devices whose mean reading lies closest to each device's own."""
     means = load_readings(spark, tables_dir, ["device_id"]).groupBy("device_id").agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
-    return nearest_places(written(means, "device-means"), "device_id")
+    return nearest_places(means, "device_id")
 
 
 def suspect_labels(labelled: DataFrame, voters: int = VOTERS) -> DataFrame:
     """Readings that most of the labelled readings around them contradict.
 
     ``labelled`` has a unique ``reading_id``, ``x``, ``y`` and a non-null
-    ``label``, and is read several times. Returns ``reading_id``, ``label``,
-    ``suggested_label`` and ``votes`` where more than half of the ``voters``
-    nearest others share one label that isn't the reading's own.
-
-    Where many readings lie at one point, the first ``voters + 1`` by id search
-    around them; all later ones have the first ``voters`` as their neighbours,
-    so a stuck sensor adds one join instead of a search for each reading.
+    ``label``. Returns ``reading_id``, ``label``, ``suggested_label`` and
+    ``votes`` where more than half of the ``voters`` nearest others share one
+    label that isn't the reading's own.
     """
-    most = F.lit(min(voters, max(labelled.count() - 1, 0)))
-    same = Window.partitionBy("x", "y").orderBy("reading_id")
-    first = labelled.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= voters + 1)
-    first = written(first, "first-at-each-point")
-
-    known = first.select(F.col("reading_id").alias("neighbor_id"), F.col("label").alias("suggested_label"))
-    votes = nearest_places(first, "reading_id", voters).join(known, "neighbor_id")
-    votes = votes.groupBy("reading_id", "suggested_label").agg(F.count(F.lit(1)).cast("int").alias("votes"))
-    searched = first.join(votes.where(F.col("votes") * 2 > most), "reading_id")
 
-    piles = first.where(F.col("nth") == voters + 1).select("x", "y", F.col("reading_id").alias("last_id"))
-    shares = first.where(F.col("nth") <= voters).groupBy("x", "y", F.col("label").alias("suggested_label")).agg(F.count(F.lit(1)).cast("int").alias("votes"))
-    agreed = piles.join(shares.where(F.col("votes") * 2 > most), ["x", "y"])
-    piled = labelled.join(agreed, ["x", "y"]).where(F.col("reading_id") > F.col("last_id"))
+    def outvoted(readings: pa.Table, near: pa.ListArray) -> pa.Array:
+        said = near.flatten().field("label").dictionary_encode()
+        # Every reading has equally many neighbours. A label that more than half of them share is also the middle one.
+        codes = np.sort(said.indices.to_numpy().reshape(len(near), -1), axis=1)
+        if not codes.size:
+            return pa.nulls(len(near), pa.struct({"suggested_label": pa.string(), "votes": pa.int32()}))
+        middle = codes[:, codes.shape[1] // 2]
+        votes = (codes == middle[:, None]).sum(axis=1)
+        suggested = said.dictionary.take(pa.array(middle))
+        found = pa.StructArray.from_arrays([suggested, pa.array(votes.astype(np.int32))], ["suggested_label", "votes"])
+        wrong = pc.and_(pc.not_equal(suggested, readings["label"].combine_chunks()), pa.array(2 * votes > codes.shape[1]))
+        return pc.if_else(wrong, found, None)
 
-    columns = ["reading_id", "label", "suggested_label", "votes"]
-    return searched.select(*columns).unionByName(piled.select(*columns)).where(F.col("label") != F.col("suggested_label"))
+    found = with_neighbours(labelled, "reading_id", voters, outvoted, "struct<suggested_label: string, votes: int>", ("label",))
+    return found.select("reading_id", "label", "answer.suggested_label", "answer.votes")
 
 
 def suspect_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose label disagrees with most of the 15 labelled readings nearest to them, with the label these share."""
     labelled = load_readings(spark, tables_dir, ["label"]).withColumn("label", normalize_label(F.col("label")))
     labelled = labelled.where(F.col("label").isNotNull()).withColumn("label", composed("label"))
-    return suspect_labels(written(labelled, "labelled-readings"))
+    return suspect_labels(labelled)

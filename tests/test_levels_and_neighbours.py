@@ -11,6 +11,7 @@ from oracle import compare_rows, duckdb_rows
 
 from pointcluster.plans import change_jobs, median_jobs, neighbour_jobs
 from pointcluster.plans.common import load_readings
+from pointcluster.plans.neighbours import with_neighbours
 
 
 def rows(df):
@@ -71,6 +72,16 @@ def test_nearest_places(spark, n):
     assert sorted(rows(got)) == sorted(want)
 
 
+def test_neighbours_across_tiles(spark):
+    """Made-up places in tiles of about 20: on a lattice with many equal distances, in a line, and far off."""
+    draw = random.Random(3)
+    spots = [(draw.randint(0, 20) / 4, draw.randint(0, 20) / 4) for _ in range(300)] + [(0.1, i / 7) for i in range(60)] + [(1e7, -1e7), (2e7, 0.0), (-1e300, 3.0)]
+    places = [(i, *spot) for i, spot in enumerate(draw.sample(spots, len(spots)))]
+    found = with_neighbours(spark.createDataFrame(places, "id long, x double, y double"), "id", 6, tile=20)
+    got = {r.id: [(n.distance, n.neighbor_id) for n in r.answer] for r in found.collect()}
+    assert got == {a: sorted((math.sqrt((ax - x) * (ax - x) + (ay - y) * (ay - y)), b) for b, x, y in places if b != a)[:6] for a, ax, ay in places}
+
+
 def _total(points, x, y):
     return sum(math.hypot(x - a, y - b) for a, b in points)
 
