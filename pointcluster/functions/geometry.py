@@ -21,9 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from pointcluster.functions.numbers import is_finite
 
@@ -37,6 +39,10 @@ EXPRESSION_MAX_CENTROIDS = 4
 # processor's cache, however many centroids there are.
 CHUNK_DISTANCES = 1 << 15
 
+# With so many centroids, a fit sorts its points by place and labels them in patches.
+MANY_CENTROIDS = 48
+PATCH_POINTS = 256
+
 
 @dataclass(frozen=True)
 class CentroidSet:
@@ -120,6 +126,42 @@ def nearest_numpy(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray):
     return idx, dist
 
 
+def nearest_by_patches(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray):
+    """:func:`nearest_numpy`, faster for many centroids if points in a row lie close together (see :func:`place_code`).
+
+    A patch of points is compared only with the centroids that can be nearest:
+    if it reaches r around its middle, and the centroid nearest to the middle
+    is d away, no point's nearest centroid is more than d + 2r from the middle.
+    """
+    idx, dist = np.empty(len(x), np.int64), np.empty(len(x))
+    for s in range(0, len(x), PATCH_POINTS):
+        px, py = x[s : s + PATCH_POINTS], y[s : s + PATCH_POINTS]
+        mx, my = (px.min() + px.max()) / 2, (py.min() + py.max()) / 2
+        away = np.hypot(cx - mx, cy - my)
+        with np.errstate(invalid="ignore"):
+            reach = away.min() + 2 * np.hypot(px - mx, py - my).max()
+        # A little more, for rounding. Where a number overflows or is missing, all centroids stay.
+        near = np.flatnonzero(~(away > reach * (1 + 1e-9) + (abs(mx) + abs(my)) * 1e-12 + 1e-150))
+        best, dist[s : s + PATCH_POINTS] = nearest_numpy(px, py, cx[near], cy[near])
+        idx[s : s + PATCH_POINTS] = np.where(best < 0, -1, near[best])
+    return idx, dist
+
+
+@F.arrow_udf(LongType())
+def place_code(x: pa.Array, y: pa.Array) -> pa.Array:
+    """A number by which to sort points so that those in a row lie close together: the bits of x and y in turn."""
+
+    def spread(values: pa.Array) -> np.ndarray:
+        bits = values.to_numpy(zero_copy_only=False).astype(np.float64).view(np.int64)
+        # Negative numbers count backwards. The first 32 bits are exact to a millionth.
+        bits = (np.where(bits < 0, ~bits, bits ^ np.int64(-1 << 63)).view(np.uint64)) >> np.uint64(32)
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = (bits | bits << np.uint64(shift)) & np.uint64(mask)
+        return bits
+
+    return pa.array((spread(x) << np.uint64(1) | spread(y)).view(np.int64))
+
+
 def _model_arrays(models: list[CentroidSet]):
     return [
         (np.asarray(m.ids, dtype=np.int64), np.asarray(m.cx, dtype=np.float64), np.asarray(m.cy, dtype=np.float64))
@@ -193,7 +235,7 @@ def round_stats_function(models: list[CentroidSet], x_col: str = "x", y_col: str
             parts = []
             for mi, (ids, cx, cy) in enumerate(arrays):
                 k = len(ids)
-                i, d = nearest_numpy(xv, yv, cx, cy)
+                i, d = (nearest_by_patches if k >= MANY_CENTROIDS else nearest_numpy)(xv, yv, cx, cy)
                 ok = i >= 0
                 if not ok.any():
                     continue

@@ -175,7 +175,7 @@ def assign_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _set_fits(spark: SparkSession, tables_dir: str, rounds: int) -> DataFrame:
     names, models = saved_models(spark, tables_dir)
     starts = [CentroidSet.from_points(zip(m.cx, m.cy)) for m in models]
-    with CachedPoints(load_readings(spark, tables_dir)) as pts:
+    with CachedPoints(load_readings(spark, tables_dir), most_centroids=max((s.k for s in starts), default=0)) as pts:
         fits = lloyd(pts, starts, rounds)
     rows = [
         (name, i, cx, cy, f.counts.get(i))

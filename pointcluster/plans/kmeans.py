@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from pointcluster.functions.geometry import (
     EXPRESSION_MAX_CENTROIDS,
+    MANY_CENTROIDS,
     ROUND_STATS_SCHEMA,
     CentroidSet,
     nearest_expression,
+    place_code,
     round_stats_function,
 )
 from pointcluster.functions.numbers import is_finite
@@ -151,10 +153,13 @@ class CachedPoints:
     The pass that fills the cache also checks the coordinates: a null or
     non-finite point raises ``ValueError``, because it would silently join or
     poison a cluster. An already cached input is used as it is and left cached.
+    For fits of ``most_centroids`` that are many, points that lie close together
+    are kept next to each other.
     """
 
-    def __init__(self, points: DataFrame, x: str = "x", y: str = "y", extra: tuple[str, ...] = ()):
+    def __init__(self, points: DataFrame, x: str = "x", y: str = "y", extra: tuple[str, ...] = (), most_centroids: int = 0):
         self.source = points
+        self.by_place = most_centroids >= MANY_CENTROIDS
         self.x, self.y, self.extra = x, y, extra
         self.df: DataFrame | None = None
         self._owned = False
@@ -164,7 +169,11 @@ class CachedPoints:
         if self.source.is_cached:
             self.df = self.source
         else:
-            self.df = self.source.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+            kept = self.source.select(*cols)
+            if self.by_place:
+                code = place_code(F.col(self.x).cast("double"), F.col(self.y).cast("double"))
+                kept = kept.withColumn("__place", code).sortWithinPartitions("__place").drop("__place")
+            self.df = kept.persist(StorageLevel.MEMORY_AND_DISK)
             self._owned = True
         bad = (
             self.df.agg(F.count(F.when(~(is_finite(F.col(self.x)) & is_finite(F.col(self.y))) | F.col(self.x).isNull() | F.col(self.y).isNull(), 1)).alias("bad"))
@@ -210,7 +219,7 @@ def fit(
     if k < 1:
         raise ValueError("k must be at least 1")
     extra = tuple(c for c in ([id_col] if id_col else []) + list(tie_cols))
-    with CachedPoints(points, x, y, extra) as cached:
+    with CachedPoints(points, x, y, extra, k if initial is None else 0) as cached:
         if initial is None:
             start = starting_centroids(cached, k, seed, id_col, x, y, tie_cols)
         elif isinstance(initial, CentroidSet):

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pointcluster.functions import geometry
 from pointcluster.functions.geometry import CentroidSet, nearest_expression, nearest_numpy
 from pointcluster.operators.assign import assign_clusters, assign_to_models
 from pointcluster.operators.sampling import sample_centroids, sample_centroids_per_group
@@ -329,3 +330,23 @@ def test_memory_of_labelling_does_not_grow_with_the_centroids():
     tracemalloc.stop()
     assert found[:500].tolist() == list(range(500))
     assert peak < 4_000_000
+
+
+def test_patches_find_the_nearest_of_many_centroids(monkeypatch):
+    """Made-up points, some not finite; sorted ones are compared with few of the centroids."""
+    draw = np.random.default_rng(4)
+    x, y = np.sort(draw.normal(0, 50, 4000)), draw.integers(0, 4, 4000) / 4
+    x[::997], y[5] = np.nan, np.inf
+    cx, cy = np.round(draw.normal(0, 50, 300)), np.zeros(300)
+    want = geometry.nearest_numpy(x, y, cx, cy)
+    compared = []
+    plain = geometry.nearest_numpy
+    monkeypatch.setattr(geometry, "nearest_numpy", lambda *a: compared.append(len(a[0]) * len(a[2])) or plain(*a))
+    for points in ((x, y), (x[::-1], y[::-1])):
+        got = geometry.nearest_by_patches(*points, cx, cy)
+        step = 1 if points[0] is x else -1
+        assert np.array_equal(got[0][::step], want[0]) and np.array_equal(got[1][::step], want[1], equal_nan=True)
+    x, y = np.sort(draw.normal(0, 50, 4096)), np.zeros(4096)
+    compared.clear()
+    assert np.array_equal(geometry.nearest_by_patches(x, y, cx, cy)[0], plain(x, y, cx, cy)[0])
+    assert sum(compared) < len(x) * len(cx) / 2
