@@ -11,6 +11,11 @@ too. So that pass finds all that was left, whatever the sample held.
 The proposals travel as a bitmap of fixed size. Phrases that share a bit with a
 proposal are counted for nothing, but none is missed.
 
+Most phrases are rare, and counting each of them would cost more than all else.
+So before anything is proposed, the phrases of all documents are dealt into
+buckets, whose number grows with the texts. A phrase is at most as frequent as
+its bucket is full, so those in buckets below the threshold are left out.
+
 Words are numbers: polynomial hashes of their bytes, all worked out at once from
 running totals over the text. That no number stands for two words is checked; if
 one does, other numbers are taken.
@@ -39,6 +44,8 @@ NO_LANGUAGE = "und"
 _BITS = 26
 #: The sample holds a phrase at the threshold about so many times, and proposes what it holds at least so often.
 _EXPECTED, _PROPOSED = 12, 2
+#: Buckets of all phrases, as powers of two: those counted together, and the most there are (128 MB as a bitmap).
+_PART, _WIDEST = 16, 30
 _BLOCK = 1 << 19
 _STRETCH = 1 << 18
 
@@ -162,12 +169,12 @@ def _phrases(words: _Words, names: list[str]) -> Iterator[tuple[int, np.ndarray,
         yield length, mixed, (words.pieces[:n] == words.pieces[length - 1 :]) & (words.pieces[:n] >= 0)
 
 
-def _bucket(mixed: np.ndarray) -> np.ndarray:
-    return ((mixed * np.uint64(_MIX)) >> np.uint64(64 - _BITS)).astype(np.int32)
+def _bucket(mixed: np.ndarray, bits: int = _BITS) -> np.ndarray:
+    return ((mixed * np.uint64(_MIX)) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _has(bitmap: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    buckets = _bucket(mixed)
+    buckets = _bucket(mixed, len(bitmap).bit_length() + 2)
     return (bitmap[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).view(bool)
 
 
@@ -180,15 +187,51 @@ def _bitmap(buckets: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _proposals(docs: DataFrame, seed: int, bits: int, min_count: int) -> np.ndarray:
-    """The bitmap of phrases that a sample of the documents holds more than once."""
+def _possible(docs: DataFrame, seed: int, bits: int, min_count: int) -> np.ndarray:
+    """The bitmap of buckets that hold at least ``min_count`` phrases of two words or more, over all documents."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # About a fifth of the threshold falls into a bucket by chance.
+    width = min(max((2 * size // min_count).bit_length(), _PART), _WIDEST)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, names in _stretches(batches, seed, bits):
+            first = len(words.ids) - LONGEST + 1
+            found = [_bucket(mixed[:first][whole[:first]], width) for length, mixed, whole in _phrases(words, names) if length > 1]
+            buckets = np.sort(np.concatenate(found))
+            # More than the threshold tells nothing new.
+            buckets = buckets[np.append(np.ones(min(min_count, len(buckets)), bool), buckets[min_count:] != buckets[:-min_count])]
+            ends = np.searchsorted(buckets, np.arange((1 << width - _PART) + 1) << _PART).astype(np.int32)
+            places = pa.py_buffer((buckets & (1 << _PART) - 1).astype(np.uint16))
+            binary = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(2 * ends), places])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(ends) - 1, dtype=np.int32)), binary], ["part", "places"])
+
+    def fill(rows: pa.Table) -> pa.Table:
+        held = np.zeros(1 << _PART, np.int64)
+        for places in rows["places"]:
+            held += np.bincount(np.frombuffer(places.as_buffer(), np.uint16), minlength=1 << _PART)
+        full = np.packbits(held >= min_count, bitorder="little").tobytes()
+        return pa.table({"part": rows["part"][:1], "full": pa.array([full], pa.binary())})
+
+    dealt = docs.select("lang", "text").mapInArrow(deal, "part int, places binary")
+    rows = dealt.groupBy("part").applyInArrow(fill, "part int, full binary").toArrow()
+    bitmap = np.zeros((1 << width - _PART, 1 << _PART - 3), np.uint8)
+    for part, full in zip(rows["part"].to_pylist(), rows["full"]):
+        bitmap[part] = np.frombuffer(full.as_buffer(), np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _proposals(docs: DataFrame, seed: int, bits: int, min_count: int, possible: np.ndarray) -> np.ndarray:
+    """The bitmap of possible phrases that a sample of the documents holds more than once."""
+    shared = docs.sparkSession.sparkContext.broadcast(possible)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, names in _stretches(batches, seed, bits):
             first = len(words.ids) - LONGEST + 1
             for length, mixed, whole in _phrases(words, names):
                 if length < LONGEST:
-                    buckets, counts = np.unique(_bucket(mixed[:first][whole[:first]]), return_counts=True)
+                    mixed = mixed[:first][whole[:first]]
+                    mixed = mixed[_has(shared.value, mixed)] if length > 1 else mixed
+                    buckets, counts = np.unique(_bucket(mixed), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(counts.astype(np.int32))], ["bucket", "n"])
 
     every = max(int(min_count / _EXPECTED), 1)
@@ -196,8 +239,8 @@ def _proposals(docs: DataFrame, seed: int, bits: int, min_count: int) -> np.ndar
     return _bitmap(sample.mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= _PROPOSED))
 
 
-def _counts(docs: DataFrame, seed: int, bits: int, before: np.ndarray | None, now: np.ndarray) -> DataFrame:
-    """How often each phrase occurs whose parts are all in the bitmap ``now``.
+def _counts(docs: DataFrame, seed: int, bits: int, possible: np.ndarray, before: np.ndarray | None, now: np.ndarray) -> DataFrame:
+    """How often each possible phrase occurs whose parts are all in the bitmap ``now``.
 
     A ``phrase`` is the sequence of its words' numbers. Single words are counted
     as well, with the ``word``, and the empty phrase stands for all words.
@@ -206,7 +249,7 @@ def _counts(docs: DataFrame, seed: int, bits: int, before: np.ndarray | None, no
     words and the empty phrase are left out: they have been counted. The parts
     of the others may also be phrases that this pass counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((before, now))
+    shared = docs.sparkSession.sparkContext.broadcast((possible, before, now))
 
     def grouped(words: _Words, at: np.ndarray, mixed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One place of each distinct phrase among those at these places, and how many hold it."""
@@ -221,7 +264,7 @@ def _counts(docs: DataFrame, seed: int, bits: int, before: np.ndarray | None, no
         return at[first], np.diff(np.append(first, len(at)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old, new = shared.value
+        able, old, new = shared.value
         for words, text, names in _stretches(batches, seed, bits):
             first = len(words.ids) - LONGEST + 1
 
@@ -239,6 +282,7 @@ def _counts(docs: DataFrame, seed: int, bits: int, before: np.ndarray | None, no
                     wanted = whole & in_new[:-1] & in_new[1:]
                     if old is not None:
                         wanted &= ~(in_old[:-1] & in_old[1:])
+                    wanted[wanted] = _has(able, mixed[wanted])
                     at, counts = grouped(words, np.flatnonzero(wanted[:first]), mixed, length)
                     yield rows(at, length, counts)
                 elif old is None:
@@ -293,9 +337,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, id_bits: Callable[[i
     """
     seed = 0
     while True:
-        proposed = _proposals(docs, seed, id_bits(seed), min_count)
+        possible = _possible(docs, seed, id_bits(seed), min_count)
+        proposed = _proposals(docs, seed, id_bits(seed), min_count, possible)
         # All words are kept, to compare their numbers.
-        found = stored(_counts(docs, seed, id_bits(seed), None, proposed).where((F.col("n") >= min_count) | (_length() <= 1)), "phrases")
+        found = stored(_counts(docs, seed, id_bits(seed), possible, None, proposed).where((F.col("n") >= min_count) | (_length() <= 1)), "phrases")
         names = found.where("word IS NOT NULL").select("phrase", "word").distinct()
         if names.groupBy("phrase").count().where("count > 1").isEmpty():
             break
@@ -303,7 +348,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, id_bits: Callable[[i
     found = found.where((F.col("n") >= min_count) | (_length() == 0))
     missing = _bitmap(_missing(found.where(_length() > 0), proposed))
     if missing.any():
-        more = _counts(docs, seed, id_bits(seed), proposed, proposed | missing)
+        more = _counts(docs, seed, id_bits(seed), possible, proposed, proposed | missing)
         found = found.unionByName(more.where(F.col("n") >= min_count))
     return found
 

@@ -88,3 +88,15 @@ def test_clashing_word_numbers_are_replaced(spark):
     rows = [("en", "one two six. ten two six. one two ten")] * 5
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
     assert sorted(tuple(r) for r in collocations(docs, 5, id_bits=few_at_first).collect()) == sorted(_plain_version(rows, 5))
+
+
+def test_rare_phrases_are_not_counted(spark, monkeypatch):
+    """Made-up texts that each stand there five times: only the phrase in all of them is worth counting."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(50)], k=40)) + ". ever the same" for _ in range(100)]
+    docs = spark.createDataFrame([(i, "en", text) for i, text in enumerate(texts * 5)], "doc_id long, lang string, text string")
+    counted = []
+    counts = module._counts
+    monkeypatch.setattr(module, "_counts", lambda *args: counted.append(counts(*args)) or counted[-1])
+    assert [r["phrase"] for r in collocations(docs, 100).collect()] == ["ever the same"]
+    assert sum(rows.where("octet_length(phrase) > 8").count() for rows in counted) < 20
