@@ -265,3 +265,21 @@ def test_outliers_are_exactly_the_readings_beyond_a_valid_threshold(spark, small
         assert ranks and min(abs(k - math.ceil(0.99 * n)) for k in ranks) <= 0.01 * n + 1e-9
         want = sorted(r.reading_id for r in rs if r.distance > th)
         assert sorted(r.reading_id for r in got if r.cluster_id == cid) == want
+
+
+def test_staged_outputs_are_listed_in_few_tasks(spark, scratch):
+    """Reading many staged files back must not start a task for each of them."""
+    from pointcluster.sources.sinks import read_staged_per_file, stage_csv_per_file
+
+    rows = [(f"f{i}", 1, f"{i},2.5,a") for i in range(60)]
+    stage_csv_per_file(spark.createDataFrame(rows, "file_name string, line_no long, line string"), f"{scratch}/many")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "list staged outputs")
+    try:
+        staged = read_staged_per_file(spark, f"{scratch}/many")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * sc.defaultParallelism < 60
+    assert sorted(tuple(r) for r in staged.collect()) == sorted((f, n, f"({i}.0,2.5)") for i, (f, n, _) in enumerate(rows))
