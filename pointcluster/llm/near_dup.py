@@ -6,8 +6,9 @@ both ends, of the smallest of the shingles' exponential hash values. Sketches
 of a union are the larger registers, and similar sets agree in many of them.
 
 Documents whose registers agree in one of 30 bands are candidates. The
-likelihood of the registers, given both set sizes, rules out most pairs, and
-the full sets decide about the rest. A band's group of up to 16 documents is
+likelihood of the registers, given both set sizes, rules out most pairs. Bitmaps
+of the sets, which show how many shingles they differ in at least, rule out most
+of those that are only a little too far apart. The full sets decide about the rest. A band's group of up to 16 documents is
 compared in full. In a larger one every document is compared with the most
 central document, then the group is split by further registers, and so on until
 the parts are small; a group of thousands costs a few comparisons for each
@@ -47,6 +48,8 @@ _LENGTHS = (BAND, 8, 14, 26, 50, 98, REGISTERS)
 _CLASS = 1.05
 #: Pairs with a lower likeliest similarity are not verified; five standard errors under 0.8.
 _SLACK = 0.16
+#: Bits of a set's bitmap; sets of up to about a thousand shingles hardly clash in it.
+_BITS = 1024
 
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.random.default_rng(8).integers(0, 1 << 63, 65, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -85,6 +88,15 @@ def registers(hashes: np.ndarray) -> bytes:
     return np.clip(np.floor(OFFSET - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8).tobytes()
 
 
+def bitmap(hashes: np.ndarray) -> bytes:
+    """A bit for every remainder of the hashes, set if an odd number of them has it.
+
+    Two sets differ in at least as many hashes as their bitmaps differ in bits.
+    """
+    counts = np.bincount((hashes % np.uint64(_BITS)).astype(np.int64), minlength=_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
@@ -96,11 +108,12 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([registers(s) if len(s) else b"" for s in sets], pa.binary()),
+                    pa.array([bitmap(s) if len(s) else b"" for s in sets], pa.binary()),
                 ],
-                ["id", "n", "digest", "regs"],
+                ["id", "n", "digest", "regs", "bits"],
             )
 
-    return docs.mapInArrow(sketch, "id long, n long, digest binary, regs binary")
+    return docs.mapInArrow(sketch, "id long, n long, digest binary, regs binary, bits binary")
 
 
 def _step(x: Column) -> Column:
@@ -108,11 +121,14 @@ def _step(x: Column) -> Column:
     return -F.log(1 - x * (BASE - 1) / BASE) / float(np.log(BASE))
 
 
-@F.pandas_udf(StructType([StructField("more", IntegerType()), StructField("less", IntegerType())]))
-def _compare(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+@F.pandas_udf(StructType([StructField(name, IntegerType()) for name in ("more", "less", "apart")]))
+def _compare(a: pd.Series, b: pd.Series, bits_a: pd.Series, bits_b: pd.Series) -> pd.DataFrame:
+    """In how many registers the first set is larger and smaller, and in how many bits the bitmaps differ."""
     left = np.frombuffer(b"".join(a), np.uint8).reshape(-1, REGISTERS)
     right = np.frombuffer(b"".join(b), np.uint8).reshape(-1, REGISTERS)
-    return pd.DataFrame({"more": (left > right).sum(axis=1), "less": (left < right).sum(axis=1)})
+    one, other = (np.frombuffer(b"".join(bits), np.uint64).reshape(-1, _BITS // 64) for bits in (bits_a, bits_b))
+    apart = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int32)
+    return pd.DataFrame({"more": (left > right).sum(axis=1), "less": (left < right).sum(axis=1), "apart": apart})
 
 
 def _log_likelihood(similarity: float) -> Column:
@@ -288,14 +304,16 @@ def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar: ruled out by their registers or confirmed on the full sets."""
+    """The pairs whose sets are similar: ruled out by their registers or bitmaps, or confirmed on the full sets."""
     similarity = percent / 100
-    a = sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("regs").alias("ra"))
-    b = sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("regs").alias("rb"))
-    judged = pairs.join(a, "a").join(b, "b").select("a", "b", "na", "nb", _compare("ra", "rb").alias("c"))
+    a = sketches.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("regs").alias("ra"), F.col("bits").alias("ba"))
+    b = sketches.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("regs").alias("rb"), F.col("bits").alias("bb"))
+    judged = pairs.join(a, "a").join(b, "b").select("a", "b", "na", "nb", _compare("ra", "rb", "ba", "bb").alias("c"))
     # The likelihood has one peak, so it rises at this similarity if and only if the likeliest one lies above.
     likely = _log_likelihood(similarity - _SLACK + 0.001) >= _log_likelihood(similarity - _SLACK)
-    pairs = stored(judged.where(likely).select("a", "b", "na", "nb"), "likely-pairs")
+    # Similar sets differ in no more shingles than this.
+    close = (100 + percent) * F.col("c.apart") <= (100 - percent) * (F.col("na") + F.col("nb"))
+    pairs = stored(judged.where(likely & close).select("a", "b", "na", "nb"), "likely-pairs")
 
     sets = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("sa")), "a")
@@ -320,7 +338,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = stored(_sketches(texts, words), "sketches")
     filled = rows.where("n > 0 AND id IS NOT NULL")
     # Documents with equal sets are one class, named by its smallest id.
-    classes = filled.groupBy("digest").agg(F.min(F.struct("id", "n", "regs")).alias("first"))
+    classes = filled.groupBy("digest").agg(F.min(F.struct("id", "n", "regs", "bits")).alias("first"))
     sketches = stored(classes.select("first.*"), "classes")
 
     pairs, large = _candidates(sketches, similarity)

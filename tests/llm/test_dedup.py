@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from pointcluster.llm import near_dup
 from pointcluster.llm.exact_dedup import drop_copies, mark_copies
 from pointcluster.llm.line_dedup import drop_shared_lines
 from pointcluster.llm.near_dup import drop_near_duplicates, near_duplicates
@@ -61,6 +62,24 @@ def test_a_large_group_of_near_duplicates(spark):
     assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == _linked(texts, 4, 80)
 
 
+def test_documents_a_little_too_far_apart_are_not_compared_in_full(spark, monkeypatch):
+    compared = []
+
+    def stored(df, name, write=near_dup.stored):
+        table = write(df, name)
+        if name == "likely-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_dup, "stored", stored)
+    base = [f"w{i}" for i in range(150)]
+    # Each changes three words of its own, so any two have 123 of 171 shingles in common.
+    texts = [(i, " ".join(f"own{i}" if j % 50 == 4 * i else w for j, w in enumerate(base))) for i in range(12)]
+    got = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=4).collect()
+    assert all(r.kept for r in got)
+    assert compared and not any(compared)
+
+
 def test_pairs_within_a_template(spark):
     """Texts of one template are 77% alike, too few to link; every second has a partner that it shares 80% with."""
     template = " ".join(f"t{i}" for i in range(264))
